@@ -47,4 +47,4 @@ def multi_hot(mask: Column, weights: list[int] = DEFAULT_ACTION_WEIGHTS) -> Colu
 def rating_action_bit(rating: Column) -> Column:
     """Bit of ``floor(rating)`` clamped to 1..5 in 1, 2, 4, 8, 16."""
     k = F.least(F.greatest(F.floor(rating), F.lit(1)), F.lit(5)).cast("int")
-    return F.shiftleft(F.lit(1).cast("long"), k - 1)
+    return F.try_element_at(F.array(*[F.lit(b).cast("long") for b in RATING_ACTION_BITS]), k)

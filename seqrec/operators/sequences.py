@@ -66,7 +66,7 @@ def leave_last_out(clean: DataFrame, max_len: int = 200, drop_last: int = 0, key
         .select(
             key,
             F.slice("_body", 1, F.size("_body") - 1).alias("history"),
-            F.element_at("_body", -1).alias("target"),
+            F.try_element_at("_body", F.lit(-1)).alias("target"),
             (F.col("_total") - drop_last).alias("remaining"),
         )
     )
