@@ -431,3 +431,13 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.groupBy("phase", "period").agg(F.count_distinct(F.when(active, F.col("user_id"))).alias("active_users"))
     w = Window.partitionBy("phase").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     return counts.select("phase", "period", F.col("active_users").cast("long"), F.sum("active_users").over(w).cast("long").alias("cumulative_users"))
+
+
+# Reference SQL (DuckDB; tables as views under their names).
+ACTIVE_USERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (user_id, slot) * FROM period_log WHERE phase IN ('train', 'eval', 'inference')),
+a AS (SELECT phase, period,
+        count(DISTINCT CASE WHEN len(cand_item_ids) > 0 OR len(event_item_ids) > 0 THEN user_id END) AS active_users
+      FROM r GROUP BY phase, period)
+SELECT phase, period, active_users, sum(active_users) OVER (PARTITION BY phase ORDER BY period) AS cumulative_users FROM a
+"""

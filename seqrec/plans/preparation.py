@@ -310,3 +310,76 @@ def degree_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rating").alias("kind"), "position", F.lit(None).cast("long").alias("id"), F.coalesce("value", F.lit(0)).cast("long").alias("value")
     )
     return ranked("user_id", "user").unionByName(ranked("item_id", "item")).unionByName(rating)
+
+
+# Reference SQL (DuckDB; tables as views under their names) for the jobs above.
+CLEAN_RATINGS_SQL = (
+    "SELECT DISTINCT user_id, item_id, rating, ts FROM ratings "
+    "WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND ts >= 946684800 AND ts < 1893456000"
+)
+
+DATASET_PROFILE_SQL = f"""
+WITH c AS ({CLEAN_RATINGS_SQL}), u AS (SELECT user_id, count(*) AS n FROM c GROUP BY user_id),
+t AS (SELECT count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items, max(item_id) AS max_item_id FROM c)
+SELECT t.rows, t.users, t.items, t.max_item_id, t.rows / (t.users * t.items) AS density,
+       (SELECT min(n) FROM u) AS min_length, (SELECT avg(n) FROM u) AS mean_length, (SELECT max(n) FROM u) AS max_length
+FROM t
+"""
+
+DEGREE_DISTRIBUTIONS_SQL = f"""
+WITH c AS ({CLEAN_RATINGS_SQL}),
+ud AS (SELECT user_id AS id, count(*) AS value FROM c GROUP BY user_id),
+idg AS (SELECT item_id AS id, count(*) AS value FROM c GROUP BY item_id),
+hist AS (SELECT CAST(least(9, floor((rating - 0.5) / 0.5) + 1) AS BIGINT) AS position, count(*) AS value FROM c GROUP BY 1)
+SELECT 'user' AS kind, row_number() OVER (ORDER BY value DESC, id) AS position, id, value FROM ud
+UNION ALL SELECT 'item', row_number() OVER (ORDER BY value DESC, id), id, value FROM idg
+UNION ALL SELECT 'rating', b.position, NULL, coalesce(h.value, 0)
+  FROM (SELECT range AS position FROM range(1, 10)) b LEFT JOIN hist h USING (position)
+"""
+
+FILTER_DISTINCT_TIMES_SQL = """
+WITH r AS (SELECT DISTINCT user_id, item_id, rating, ts FROM ratings WHERE rating IS NOT NULL),
+u AS (SELECT user_id FROM r GROUP BY user_id HAVING count(DISTINCT ts) > 2)
+SELECT user_id, item_id, ts, rating AS value FROM r WHERE user_id IN (SELECT user_id FROM u)
+"""
+
+TASK_LABELS_SQL = f"""
+SELECT user_id, item_id, ts, rating,
+       CAST([1, 2, 4, 8, 16][CAST(least(greatest(floor(rating), 1), 5) AS INTEGER)] AS BIGINT) AS action_bit,
+       CASE WHEN rating >= 3.5 THEN 1.0 ELSE 0.0 END AS label, 1.0 AS weight
+FROM ({CLEAN_RATINGS_SQL})
+"""
+
+CYCLIC_TIME_FEATURES_SQL = f"""
+SELECT user_id, item_id, ts,
+  cos(((ts // 3600) % 24) / 24.0 * 2 * 3.14) AS hour_cos, sin(((ts // 3600) % 24) / 24.0 * 2 * 3.14) AS hour_sin,
+  cos(((ts // 86400) % 7) / 7.0 * 2 * 3.14) AS dow_cos, sin(((ts // 86400) % 7) / 7.0 * 2 * 3.14) AS dow_sin
+FROM ({CLEAN_RATINGS_SQL})
+"""
+
+MAP_IDS_SQL = """
+WITH n AS (SELECT greatest((max(item_id) + 1) // 128, 1) AS ipc FROM movies),
+ids AS (SELECT item_id FROM ratings UNION SELECT video_id FROM engagements)
+SELECT item_id, least(greatest(((item_id % 16384) + 16384) % 16384 + 1, 1), 16384) AS mapped_id,
+       CAST(floor(item_id / ipc) AS BIGINT) AS category
+FROM ids, n
+"""
+
+_SNAPSHOT_LEN = (
+    "CASE WHEN trim(regexp_replace(trim({c}), '^\\[(.*)\\]$', '\\1')) = '' THEN 0 "
+    "ELSE len(string_split(trim(regexp_replace(trim({c}), '^\\[(.*)\\]$', '\\1')), ',')) END"
+)
+
+VALIDATE_DATASET_SQL = f"""
+SELECT 'ratings_nonpositive_id' AS "check", count(*) AS violations FROM ratings WHERE user_id <= 0 OR item_id <= 0
+UNION ALL SELECT 'ratings_unknown_item', count(*) FROM ratings WHERE item_id NOT IN (SELECT item_id FROM movies)
+UNION ALL SELECT 'ratings_bad_rating', count(*) FROM ratings WHERE rating IS NULL OR rating < 0.5 OR rating > 5
+UNION ALL SELECT 'ratings_bad_ts', count(*) FROM ratings WHERE ts < 946684800 OR ts >= 1893456000
+UNION ALL SELECT 'viewers_repeated_user', count(*) FROM (SELECT user_id FROM viewers GROUP BY user_id HAVING count(*) > 1)
+UNION ALL SELECT 'snapshots_misaligned', count(*) FROM user_snapshots
+  WHERE {_SNAPSHOT_LEN.format(c='sequence_item_ids')} <> {_SNAPSHOT_LEN.format(c='sequence_ratings')}
+     OR {_SNAPSHOT_LEN.format(c='sequence_item_ids')} <> {_SNAPSHOT_LEN.format(c='sequence_timestamps')}
+UNION ALL SELECT 'period_log_misaligned', count(*) FROM period_log
+  WHERE len(cand_item_ids) <> len(cand_ratings) OR len(event_item_ids) <> len(event_ratings)
+UNION ALL SELECT 'item_vectors_bad_dim', count(*) FROM item_vectors WHERE len(vec) <> 50
+"""

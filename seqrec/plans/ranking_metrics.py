@@ -119,3 +119,81 @@ def latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.lit("total").alias("stage"), (F.col("_q") / ((F.col("_t1") - F.col("_t0")) / 1e6)).alias("qps"))
     out = stats.join(pct, "stage").join(span, "stage", "left")
     return out.select("stage", F.col("n").cast("long"), *[F.col(k).cast("double") for k in LATENCY_QUANTILES], F.col("mean").cast("double"), "qps")
+
+
+# Reference SQL (DuckDB; tables as views under their names) for the jobs above.
+_PRED_ROWS_SQL = "SELECT DISTINCT * FROM scored_candidates WHERE pred IS NOT NULL"
+_Q = "least(greatest(pred, 1e-7), 1 - 1e-7)"
+_SUMS = (
+    f"count(*) AS rows, sum(weight) AS sw, sum(weight * label) AS swy, "
+    f"sum(weight * -(label * ln({_Q}) + (1 - label) * ln(1 - {_Q}))) AS swl, "
+    f"sum(weight * CASE WHEN (pred >= 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS swc"
+)
+_NE = (
+    "CASE WHEN sw = 0 OR swy / sw <= 0 OR swy / sw >= 1 THEN NULL ELSE (swl / sw) / "
+    "(-((swy / sw) * ln(swy / sw) + (1 - swy / sw) * ln(1 - swy / sw))) END"
+)
+
+RANKING_PERIOD_REPORT_SQL = f"""
+WITH r AS ({_PRED_ROWS_SQL} AND task IN ('click', 'like')),
+sp AS (SELECT period, task, {_SUMS} FROM r GROUP BY period, task),
+sa AS (SELECT NULL::INTEGER AS period, task, {_SUMS} FROM r GROUP BY task),
+pos AS (SELECT * FROM r WHERE weight > 0 AND label = 1), neg AS (SELECT * FROM r WHERE weight > 0 AND label <> 1),
+ap AS (SELECT p.period, p.task, p.request_id,
+              avg(CASE WHEN p.pred > n.pred THEN 1.0 WHEN p.pred = n.pred THEN 0.5 ELSE 0.0 END) AS auc
+       FROM pos p JOIN neg n ON p.request_id = n.request_id AND p.task = n.task AND p.period = n.period GROUP BY 1, 2, 3),
+aa AS (SELECT p.task, p.request_id, avg(CASE WHEN p.pred > n.pred THEN 1.0 WHEN p.pred = n.pred THEN 0.5 ELSE 0.0 END) AS auc
+       FROM pos p JOIN neg n ON p.request_id = n.request_id AND p.task = n.task GROUP BY 1, 2),
+gp AS (SELECT period, task, avg(auc) AS gauc FROM ap GROUP BY 1, 2),
+ga AS (SELECT task, avg(auc) AS gauc FROM aa GROUP BY 1)
+SELECT sp.period, sp.task, sp.rows, {_NE} AS ne, CASE WHEN sw = 0 THEN NULL ELSE swc / sw END AS accuracy, gp.gauc
+FROM sp LEFT JOIN gp USING (period, task)
+UNION ALL
+SELECT sa.period, sa.task, sa.rows, {_NE}, CASE WHEN sw = 0 THEN NULL ELSE swc / sw END, ga.gauc
+FROM sa LEFT JOIN ga USING (task)
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH r AS ({_PRED_ROWS_SQL} AND task = 'watch_time')
+SELECT task, count(*) AS rows,
+  CASE WHEN sum(weight) = 0 THEN NULL ELSE sum(weight * (pred - label) * (pred - label)) / sum(weight) END AS mse,
+  CASE WHEN sum(weight) = 0 THEN NULL ELSE sum(weight * abs(pred - label)) / sum(weight) END AS mae
+FROM r GROUP BY task
+"""
+
+MULTITASK_LOSS_SQL = f"""
+WITH r AS ({_PRED_ROWS_SQL}),
+l AS (SELECT task, weight, CASE WHEN task = 'watch_time' THEN (pred - label) * (pred - label)
+        ELSE -(label * ln({_Q}) + (1 - label) * ln(1 - {_Q})) END AS loss FROM r),
+t AS (SELECT task, sum(weight) AS weight_sum, sum(weight * loss) / greatest(sum(weight), 1) AS loss FROM l GROUP BY task)
+SELECT task, weight_sum, loss FROM t UNION ALL SELECT 'total', NULL, sum(loss) FROM t
+"""
+
+WINDOWED_METRICS_SQL = f"""
+WITH r AS ({_PRED_ROWS_SQL}),
+s AS (SELECT task, period, {_SUMS}, sum(weight * (pred - label) * (pred - label)) AS swse FROM r GROUP BY task, period),
+f AS (SELECT task, period,
+  sum(sw) OVER l AS l_sw, sum(swy) OVER l AS l_swy, sum(swl) OVER l AS l_swl, sum(swc) OVER l AS l_swc, sum(swse) OVER l AS l_swse,
+  sum(sw) OVER w AS w_sw, sum(swy) OVER w AS w_swy, sum(swl) OVER w AS w_swl, sum(swc) OVER w AS w_swc, sum(swse) OVER w AS w_swse
+  FROM s WINDOW l AS (PARTITION BY task ORDER BY period RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                w AS (PARTITION BY task ORDER BY period RANGE BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT period, task,
+  CASE WHEN task IN ('click', 'like') THEN {_NE.replace('sw', 'l_sw')} END AS lifetime_ne,
+  CASE WHEN task IN ('click', 'like') THEN {_NE.replace('sw', 'w_sw')} END AS window_ne,
+  CASE WHEN task IN ('click', 'like') AND l_sw <> 0 THEN l_swc / l_sw END AS lifetime_accuracy,
+  CASE WHEN task IN ('click', 'like') AND w_sw <> 0 THEN w_swc / w_sw END AS window_accuracy,
+  CASE WHEN task = 'watch_time' AND l_sw <> 0 THEN l_swse / l_sw END AS lifetime_mse,
+  CASE WHEN task = 'watch_time' AND w_sw <> 0 THEN w_swse / w_sw END AS window_mse
+FROM f
+"""
+
+LATENCY_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT ON (query_id, stage) * FROM timing_log),
+tot AS (SELECT query_id, sum(latency_us) AS latency_us FROM t GROUP BY query_id HAVING count(DISTINCT stage) = 4),
+v AS (SELECT stage, latency_us FROM t UNION ALL SELECT 'total', latency_us FROM tot),
+s AS (SELECT stage, count(*) AS n, quantile_cont(latency_us, 0.5) AS p50, quantile_cont(latency_us, 0.8) AS p80,
+        quantile_cont(latency_us, 0.9) AS p90, quantile_cont(latency_us, 0.95) AS p95, quantile_cont(latency_us, 0.99) AS p99,
+        quantile_cont(latency_us, 0.999) AS p999, avg(latency_us) AS mean FROM v GROUP BY stage),
+q AS (SELECT count(DISTINCT query_id) / ((max(epoch_us(started_at) + latency_us) - min(epoch_us(started_at))) / 1e6) AS qps FROM t)
+SELECT s.*, CASE WHEN stage = 'total' THEN (SELECT qps FROM q) END AS qps FROM s
+"""
