@@ -71,7 +71,7 @@ def user_vectors_table(spark: SparkSession, data_dir: str, output: str | None =
 # Reference SQL (DuckDB, tables as views under their names) for the target ranks:
 # clean ratings, one-pass support filter 5, target = last event, history = the 200
 # before it, user vector = mean of history vectors, 6-decimal scores, unseen ranks.
-TARGET_RANK_SQL = """
+RANKS_WITH_RATING_SQL = """
 WITH clean AS (
   SELECT DISTINCT user_id, item_id, rating, ts FROM ratings
   WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND ts >= 946684800 AND ts < 1893456000
@@ -117,8 +117,12 @@ SELECT ts.user_id, ts.target_item_id,
 FROM tscore ts JOIN better b USING (user_id) JOIN target t USING (user_id)
 """
 
+TARGET_RANK_SQL = f"""
+SELECT user_id, target_item_id, seen, target_score, rank FROM ({RANKS_WITH_RATING_SQL})
+"""
+
 RETRIEVAL_METRICS_SQL = f"""
-WITH r AS ({TARGET_RANK_SQL})
+WITH r AS ({RANKS_WITH_RATING_SQL})
 SELECT count(*) AS users,
   avg(CASE WHEN rank <= 1 THEN 1.0 ELSE 0.0 END) AS hr_1, avg(CASE WHEN rank <= 10 THEN 1.0 ELSE 0.0 END) AS hr_10,
   avg(CASE WHEN rank <= 50 THEN 1.0 ELSE 0.0 END) AS hr_50, avg(CASE WHEN rank <= 100 THEN 1.0 ELSE 0.0 END) AS hr_100,
@@ -134,7 +138,7 @@ FROM r
 """
 
 POSITIVE_TARGET_METRICS_SQL = f"""
-WITH r AS ({TARGET_RANK_SQL})
+WITH r AS ({RANKS_WITH_RATING_SQL})
 SELECT count(*) AS users,
   avg(CASE WHEN rank <= 10 THEN 1.0 / log2(rank + 1) ELSE 0.0 END) AS ndcg_10,
   avg(CASE WHEN rank <= 10 THEN 1.0 ELSE 0.0 END) AS hr_10,
