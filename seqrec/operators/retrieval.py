@@ -148,13 +148,13 @@ def target_ranks(
     )
 
 
-def _topk_batch(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray, dim: int, use_exclude: bool) -> pd.DataFrame:
+def _topk_batch(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray, dim: int, use_exclude: bool, score_fn=None) -> pd.DataFrame:
     from seqrec.operators.scoring import stack, top_k
 
     uvec = stack(list(pdf["uvec"]), dim)
     ks = pdf["k"].to_numpy(dtype=np.int64)
     exclude = list(pdf["exclude"]) if use_exclude else None
-    res = top_k(uvec, ks, exclude, ids, vecs)
+    res = top_k(uvec, ks, exclude, ids, vecs, score_fn)
     users = pdf["user_id"].to_numpy(dtype=np.int64)
     uid, rk, iid, sc = [], [], [], []
     for u, (items, scores) in zip(users, res):
@@ -170,27 +170,32 @@ def _topk_batch(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray, dim: int,
     )
 
 
-def top_k_items(queries: DataFrame, catalogue: DataFrame, dim: int = 50, exclude: bool = False) -> DataFrame:
+def top_k_items(
+    queries: DataFrame, catalogue: DataFrame, dim: int = 50, exclude: bool = False, score_fn=None, item_dim: int | None = None
+) -> DataFrame:
     """Best ``k`` catalogue items per query by (score desc, item id asc).
 
     ``queries``: (user_id, uvec array<double>, k int[, exclude array<long>]); ``user_id``
     is the query key and must be unique.  With ``exclude`` the listed items are skipped.
+    ``score_fn`` (NumPy users x items -> scores) replaces the dot product; the catalogue's
+    ``vec`` then holds ``item_dim`` values per item.
     Returns (user_id, rank, item_id, score) with rank 1..min(k, available).
     """
     spark = queries.sparkSession
     ship_package(spark)
     n_items = catalogue.count()
+    idim = item_dim or dim
     cols = ["user_id", "uvec", "k"] + (["exclude"] if exclude else [])
     q = queries.select(*cols)
     schema = "user_id long, rank int, item_id long, score double"
-    if _use_broadcast(spark, n_items, dim):
-        ids, vecs = _collect_catalogue(catalogue, dim)
+    if _use_broadcast(spark, n_items, idim):
+        ids, vecs = _collect_catalogue(catalogue, idim)
         bc = spark.sparkContext.broadcast((ids, vecs))
 
         def per_partition(batches):
             ids_, vecs_ = bc.value
             for pdf in batches:
-                yield _topk_batch(pdf, ids_, vecs_, dim, exclude)
+                yield _topk_batch(pdf, ids_, vecs_, dim, exclude, score_fn)
 
         return q.mapInPandas(per_partition, schema)
     q, nu, nb = _block_counts(q, n_items)
@@ -198,8 +203,8 @@ def top_k_items(queries: DataFrame, catalogue: DataFrame, dim: int = 50, exclude
     def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0:
             return pd.DataFrame({"user_id": [], "rank": [], "item_id": [], "score": []})
-        ids_, vecs_ = _items_of(right, dim)
-        return _topk_batch(left, ids_, vecs_, dim, exclude)
+        ids_, vecs_ = _items_of(right, idim)
+        return _topk_batch(left, ids_, vecs_, dim, exclude, score_fn)
 
     partial = _blocked(q, catalogue, nu, nb).applyInPandas(per_block, schema)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())

@@ -74,18 +74,21 @@ def count_better(
 
 
 def top_k(
-    uvec: np.ndarray, ks: np.ndarray, exclude: list | None, item_ids: np.ndarray, ivec: np.ndarray
+    uvec: np.ndarray, ks: np.ndarray, exclude: list | None, item_ids: np.ndarray, ivec: np.ndarray, score_fn=None
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per user, the best ``k`` items by (score desc, item id asc), skipping ``exclude``.
 
     Exact at the boundary: all items above the k-th score are taken, then the
-    tied items in id order.  ``item_ids`` must be sorted ascending.
+    tied items in id order.  ``item_ids`` must be sorted ascending.  ``score_fn``
+    (users [B, .], items [X, .]) -> [B, X] replaces the dot product; its scores are
+    rounded the same way.
     """
+    score = pair_scores if score_fn is None else (lambda u, v: round6(score_fn(u, v)))
     results: list[tuple[np.ndarray, np.ndarray]] = []
     n_items = len(item_ids)
     for s in range(0, uvec.shape[0], _USER_CHUNK):
         e = min(s + _USER_CHUNK, uvec.shape[0])
-        sc = pair_scores(uvec[s:e], ivec) if n_items else np.zeros((e - s, 0))
+        sc = score(uvec[s:e], ivec) if n_items else np.zeros((e - s, 0))
         for r in range(e - s):
             row = sc[r]
             valid = np.ones(n_items, dtype=bool)
