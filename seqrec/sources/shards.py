@@ -1,0 +1,46 @@
+"""Binary shards of (user, item) interaction pairs.
+
+A shard is a NumPy ``.npz`` archive holding two equally long integer arrays,
+``user_ids`` and ``item_ids``; item ids stand in for time, so a user's history
+is the user's items in ascending order.  Shards are read as binary files, one
+file per row, and decoded in the tasks that read them.
+"""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seqrec.config import ship_package
+
+PAIR_SCHEMA = "user_id long, item_id long, ts long, shard string"
+
+
+def _decode(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            with np.load(io.BytesIO(bytes(content))) as z:
+                users = np.asarray(z["user_ids"], dtype=np.int64)
+                items = np.asarray(z["item_ids"], dtype=np.int64)
+            if len(users) != len(items):
+                raise ValueError(f"shard {path}: {len(users)} users but {len(items)} items")
+            yield pd.DataFrame({"user_id": users, "item_id": items, "ts": items, "shard": path})
+
+
+def read_pair_shards(spark: SparkSession, path: str, pattern: str = "*.npz") -> DataFrame:
+    """Every (user, item) pair of the shards under ``path`` as an interaction table
+    (user_id, item_id, ts = item_id, shard)."""
+    ship_package(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
+    return files.mapInPandas(_decode, PAIR_SCHEMA)
+
+
+def pair_histories(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs grouped into each user's ascending item list: (user_id, item_ids)."""
+    return pairs.select("user_id", "item_id").distinct().groupBy("user_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids")
+    )
