@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqrec.config import checkpoint_root
 from seqrec.operators.embeddings import catalogue_vectors, mean_vectors
 from seqrec.operators.prepare import clean_ratings, filter_min_support
 from seqrec.operators.sequences import leave_last_out
@@ -19,6 +21,25 @@ def clean_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def supported_rating_log(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """The clean log after the support filter, written once to the checkpoint folder.
+
+    The filter reads the clean log three times (item counts, user counts, users
+    left); the clean log is persisted for those passes, and the result is
+    checkpointed so that every later branch of a job reads one materialised table
+    instead of repeating the scans, the de-duplication shuffle and the filter.
+    """
+    checkpoint_root(spark)
+    clean = clean_rating_log(spark, data_dir)
+    if min_support <= 1:
+        return clean.checkpoint(eager=True)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return filter_min_support(clean, min_support).checkpoint(eager=True)
+    finally:
+        clean.unpersist()
+
+
 def catalogue(spark: SparkSession, data_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
     return catalogue_vectors(read_table(spark, data_dir, "item_vectors"), dim)
 
@@ -33,8 +54,7 @@ def retrieval_queries(
     vector is the mean of the history items' vectors.
     Returns (queries(user_id, uvec, target_item_id, target_rating, seen_items), catalogue).
     """
-    clean = clean_rating_log(spark, data_dir)
-    supported = filter_min_support(clean, min_support) if min_support > 1 else clean
+    supported = supported_rating_log(spark, data_dir, min_support)
     examples = leave_last_out(supported, max_len=max_len, drop_last=0).select(
         "user_id",
         F.col("history.item_id").alias("item_ids"),

@@ -14,7 +14,7 @@ from seqrec.functions.lists import parse_list
 from seqrec.operators import prepare as P
 from seqrec.operators.ordering import global_rank
 from seqrec.operators.sequences import collect_events
-from seqrec.plans.common import clean_rating_log
+from seqrec.plans.common import clean_rating_log, supported_rating_log
 from seqrec.sources.tables import read_table
 
 PROFILE_COLUMNS = ["sex", "age_group", "occupation", "zip_code"]
@@ -178,8 +178,7 @@ def _profile_codes(viewers: DataFrame) -> DataFrame:
 def rating_sequences(spark: SparkSession, data_dir: str, min_support: int = 5, train_share: float = 0.9) -> DataFrame:
     """One time-ordered sequence row per user after cleaning and the support filter,
     with encoded profile attributes, a 1-based user index and a train/test flag."""
-    clean = clean_rating_log(spark, data_dir)
-    kept = P.filter_min_support(clean, min_support)
+    kept = supported_rating_log(spark, data_dir, min_support)
     seq = collect_events(kept).select(
         "user_id",
         F.col("events.item_id").alias("item_ids"),
