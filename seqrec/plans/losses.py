@@ -16,13 +16,17 @@ to one row per pair before the only shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqrec.config import ship_package
 from seqrec.functions.random import uniform_index
 from seqrec.functions.vectors import dot
 from seqrec.operators.embeddings import normalize_vectors
 from seqrec.operators.ordering import global_rank
+from seqrec.operators.retrieval import _collect_catalogue, _use_broadcast
 from seqrec.plans.common import VECTOR_DIM, catalogue
 from seqrec.plans.examples import next_item_pairs
 
@@ -65,6 +69,39 @@ def _negatives(pairs: DataFrame, cat: DataFrame, size: int, draws: int, seed: in
     )
 
 
+def _per_pair_broadcast(pairs: DataFrame, cat: DataFrame, size: int, draws: int, seed: int, temperature: float, dim: int) -> DataFrame:
+    """Per-pair (weight, loss, collisions) with the catalogue broadcast as one matrix.
+
+    The keyed draw indices are computed in the JVM as an array per pair; each Arrow
+    batch gathers the negatives' vectors from the broadcast matrix and scores them
+    with one tensor contraction, so no (pair, negative) row is ever materialised.
+    """
+    spark = pairs.sparkSession
+    ship_package(spark)
+    ids, vecs = _collect_catalogue(cat.select("item_id", "vec"), dim)
+    bc = spark.sparkContext.broadcast((ids, vecs))
+    shift = 1.0 / temperature
+    idx = F.transform(F.sequence(F.lit(0), F.lit(draws - 1)), lambda d: uniform_index(seed, F.lit(size), "user_id", "pos", d))
+    rows = pairs.select("weight", "next_item_id", "q", "pos_logit", idx.alias("_draws"))
+
+    def score(batches):
+        ids_, vecs_ = bc.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["q"]])
+            draw = np.stack([np.asarray(d, dtype=np.int64) for d in pdf["_draws"]])
+            neg_ids = ids_[draw]
+            logits = np.einsum("bd,brd->br", q, vecs_[draw]) / temperature
+            collide = neg_ids == pdf["next_item_id"].to_numpy(dtype=np.int64)[:, None]
+            logits = np.where(collide, COLLISION_LOGIT, logits)
+            pos = pdf["pos_logit"].to_numpy(dtype=np.float64)
+            lse = shift + np.log(np.exp(pos - shift) + np.exp(logits - shift).sum(axis=1))
+            yield pd.DataFrame({"weight": pdf["weight"].to_numpy(dtype=np.float64), "loss": lse - pos, "collisions": collide.sum(axis=1)})
+
+    return rows.mapInPandas(score, "weight double, loss double, collisions long")
+
+
 def sampled_softmax_loss(
     spark: SparkSession, data_dir: str, num_negatives: int = 128, temperature: float = SOFTMAX_TEMPERATURE, seed: int = 0
 ) -> DataFrame:
@@ -72,12 +109,22 @@ def sampled_softmax_loss(
     ``num_negatives`` uniformly drawn catalogue items, logits over ``temperature``.
 
     Log-sum-exp is shifted by the constant 1/T, the largest logit unit vectors can
-    reach, so one aggregation per pair is exact and no term overflows.
+    reach, so one aggregation per pair is exact and no term overflows.  When the
+    catalogue's size allows it is broadcast as a matrix and negatives are scored per
+    Arrow batch; beyond that, negatives are joined as rows and folded per pair.
     Returns one row: pairs, weight_sum, collisions, loss.
     """
     if temperature < 1.0 / 600:
         raise ValueError("temperature too small for a fixed log-sum-exp shift")
     pairs, cat, size = scored_pairs(spark, data_dir, temperature)
+    if _use_broadcast(spark, size, VECTOR_DIM):
+        per = _per_pair_broadcast(pairs, cat, size, num_negatives, seed, temperature, VECTOR_DIM)
+        return per.agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.sum("weight").alias("weight_sum"),
+            F.sum("collisions").alias("collisions"),
+            (F.sum(F.col("weight") * F.col("loss")) / F.sum("weight")).alias("loss"),
+        )
     shift = 1.0 / temperature
     negs = _negatives(pairs, cat, size, num_negatives, seed, temperature)
     per_pair = negs.groupBy("user_id", "pos").agg(
