@@ -2,7 +2,7 @@
 
 import pytest
 
-from seqrec.plans import examples, preparation, ranking_metrics, retrieval
+from seqrec.plans import building_blocks, examples, preparation, ranking_metrics, retrieval
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -22,6 +22,10 @@ CASES = [
     (ranking_metrics.multitask_loss, ranking_metrics.MULTITASK_LOSS_SQL, None),
     (ranking_metrics.windowed_metrics, ranking_metrics.WINDOWED_METRICS_SQL, None),
     (ranking_metrics.latency_report, ranking_metrics.LATENCY_REPORT_SQL, None),
+    (building_blocks.filter_min_support, building_blocks.FILTER_MIN_SUPPORT_SQL, None),
+    (building_blocks.split_by_user, building_blocks.SPLIT_BY_USER_SQL, None),
+    (building_blocks.encode_sorted, building_blocks.ENCODE_SORTED_SQL, None),
+    (building_blocks.encode_first_seen, building_blocks.ENCODE_FIRST_SEEN_SQL, None),
 ]
 
 
