@@ -210,3 +210,75 @@ def top_k_items(
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     merged = partial.join(q.select("user_id", "k"), "user_id").withColumn("rank", F.row_number().over(w))
     return merged.filter(F.col("rank") <= F.col("k")).select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
+def _merge_block_lists(partial: DataFrame, ks: DataFrame) -> DataFrame:
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    merged = partial.join(ks, "user_id").withColumn("rank", F.row_number().over(w))
+    return merged.filter(F.col("rank") <= F.col("k")).select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
+def top_k_unseen(
+    queries: DataFrame, seen: DataFrame, catalogue: DataFrame, dim: int = 50, items_per_block: int = ITEMS_PER_BLOCK
+) -> DataFrame:
+    """Best ``k`` catalogue items per query by (score desc, item id asc), leaving out every
+    item the query's user has already seen, however long that history is.
+
+    ``queries``: (user_id, uvec, k) with unique ``user_id``; ``seen``: (user_id, item_id)
+    pairs, repeats allowed.  The catalogue is cut into item blocks by a hash of the
+    item id.  Seen pairs are first reduced to catalogue items, then grouped per
+    (user, item block), so each exclusion list holds at most one block of items
+    even for a user who has seen most of the catalogue.  Every query is scored
+    against each block with that block's exclusion list, and the per-block best
+    ``k`` are merged per user.
+    Returns (user_id, rank, item_id, score) with rank 1..min(k, unseen items).
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    n_items = catalogue.count()
+    nb = max(1, math.ceil(n_items / items_per_block))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(nb))
+    cat = catalogue.select("item_id", "vec").withColumn("_ib", block)
+    schema = "user_id long, rank int, item_id long, score double"
+    empty = pd.DataFrame({"user_id": [], "rank": [], "item_id": [], "score": []})
+    broadcast_ok = _use_broadcast(spark, n_items, dim)
+    ids_side = cat.select("item_id", "_ib")
+    pairs = seen.select("user_id", "item_id").join(F.broadcast(ids_side) if broadcast_ok else ids_side, "item_id")
+    exclusions = pairs.groupBy("user_id", "_ib").agg(F.collect_set("item_id").alias("exclude"))
+    if nb > 1 or not broadcast_ok:
+        checkpoint_root(spark)
+        queries = queries.select("user_id", "uvec", "k").checkpoint(eager=True)
+    q = queries.select("user_id", "uvec", "k").withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    q = q.join(exclusions, ["user_id", "_ib"], "left")
+    ks = queries.select("user_id", "k")
+    if broadcast_ok:
+        table = cat.select("item_id", "_ib", "vec").toArrow()
+        raw_ids = table.column("item_id").to_numpy()
+        flat = table.column("vec").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        order = np.argsort(raw_ids, kind="stable")
+        ids = raw_ids[order].astype(np.int64)
+        vecs = flat.astype(np.float64).reshape(len(raw_ids), dim)[order]
+        blocks = table.column("_ib").to_numpy()[order]
+        bc = spark.sparkContext.broadcast((ids, vecs, blocks))
+
+        def per_partition(batches):
+            ids_, vecs_, blocks_ = bc.value
+            for pdf in batches:
+                for b, part in pdf.groupby("_ib", sort=False):
+                    m = blocks_ == b
+                    yield _topk_batch(part.reset_index(drop=True), ids_[m], vecs_[m], dim, True)
+
+        partial = q.mapInPandas(per_partition, schema)
+        return partial if nb == 1 else _merge_block_lists(partial, ks)
+    nu = max(1, math.ceil(queries.count() / USERS_PER_BLOCK))
+    q = q.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)))
+    c = cat.withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1))))
+
+    def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if len(left) == 0:
+            return empty
+        ids_, vecs_ = _items_of(right, dim)
+        return _topk_batch(left, ids_, vecs_, dim, True)
+
+    partial = q.groupBy("_ub", "_ib").cogroup(c.groupBy("_ub", "_ib")).applyInPandas(per_block, schema)
+    return _merge_block_lists(partial, ks)

@@ -10,7 +10,7 @@ from seqrec.functions.vectors import l2_norm
 from seqrec.operators.embeddings import mean_vectors
 from seqrec.operators.metrics import positive_target_metrics as _positive_metrics
 from seqrec.operators.metrics import retrieval_metrics
-from seqrec.operators.retrieval import target_ranks, top_k_items as _top_k
+from seqrec.operators.retrieval import target_ranks, top_k_items as _top_k, top_k_unseen as _top_k_unseen
 from seqrec.operators.sequences import newest_per_user, collect_events
 from seqrec.plans.common import HISTORY_LEN, VECTOR_DIM, catalogue, clean_rating_log, retrieval_queries
 
@@ -53,6 +53,18 @@ def top_k_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return _top_k(queries, cat, VECTOR_DIM)
 
 
+def top_k_unseen(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each user's daily recommendation list: the k best catalogue items by inner product
+    with the mean vector of the newest history items, leaving out every item the user
+    has ever rated (the whole clean history, not only the newest events)."""
+    clean = clean_rating_log(spark, data_dir)
+    hist = collect_events(newest_per_user(clean, HISTORY_LEN)).select("user_id", F.col("events.item_id").alias("item_ids"))
+    cat = catalogue(spark, data_dir)
+    means = mean_vectors(hist, cat, VECTOR_DIM)
+    queries = means.select("user_id", F.col("mean").alias("uvec"), F.lit(k).alias("k"))
+    return _top_k_unseen(queries, clean.select("user_id", "item_id"), cat, VECTOR_DIM)
+
+
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised mean vector of each user's newest history items, and how many items had one."""
     hist = _recent_histories(spark, data_dir)

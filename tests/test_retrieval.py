@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from seqrec.operators.retrieval import target_ranks, top_k_items
+from seqrec.operators.retrieval import target_ranks, top_k_items, top_k_unseen
 from seqrec.plans import retrieval
 from seqrec.plans.common import retrieval_queries
 
@@ -60,3 +60,33 @@ def test_top_k_items_job_shape(spark, sf0001):
     out = retrieval.top_k_items(spark, sf0001, k=5).toPandas()
     assert out.groupby("user_id")["rank"].max().max() <= 5
     assert not out.duplicated(["user_id", "rank"]).any()
+
+
+def test_top_k_unseen_brute_force_over_blocks(spark):
+    rng = np.random.default_rng(11)
+    items = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(1, 41)]
+    cat = _vec(spark, items)
+    ids = np.array([i for i, _ in items])
+    mat = np.array([v for _, v in items])
+    users = [(u, [float(x) for x in rng.integers(-2, 3, 4)], 6) for u in range(12)]
+    users.append((50, [0.0, 0.0, 0.0, 0.0], 100))
+    # user 0 has seen all but three catalogue items, user 1 everything, user 2 nothing;
+    # repeated pairs and items outside the catalogue are included on purpose
+    seen = [(0, i) for i in range(1, 38)] + [(0, 5), (0, 5), (0, 777)]
+    seen += [(1, i) for i in range(1, 41)]
+    seen += [(u, int(i)) for u in range(3, 12) for i in rng.integers(1, 45, 8)]
+    seen += [(50, 2), (50, 3)]
+    q = spark.createDataFrame(users, "user_id long, uvec array<double>, k int")
+    s = spark.createDataFrame(seen, "user_id long, item_id long")
+    for per_block, limit in ((100, None), (7, None), (7, 0), (100, 0)):
+        def run():
+            return top_k_unseen(q, s, cat, dim=4, items_per_block=per_block).toPandas()
+        got = run() if limit is None else _with_broadcast_limit(spark, limit, run)
+        for uid, uvec, k in users:
+            ex = {i for u, i in seen if u == uid}
+            sc = np.round(mat @ np.array(uvec), 6)
+            order = sorted((j for j in range(len(ids)) if ids[j] not in ex), key=lambda j: (-sc[j], ids[j]))[:k]
+            mine = got[got.user_id == uid].sort_values("rank")
+            assert list(mine["item_id"]) == [int(ids[j]) for j in order], (per_block, limit, uid)
+            assert list(mine["rank"]) == list(range(1, len(order) + 1))
+            assert np.allclose(mine["score"].to_numpy(), sc[order])
