@@ -396,22 +396,42 @@ def period_slots(period_log: DataFrame) -> DataFrame:
     return rows.filter(aligned)
 
 
+def _first_events(slots: DataFrame, n: int) -> DataFrame:
+    """Each user's first ``n`` events of the slot-ordered event stream, as rows
+    (user_id, slot, pos, item_id, rating).  The row-number filter is planned as a
+    window group limit, so every map task sends at most ``n`` rows per user."""
+    ev = slots.select("user_id", "slot", "event_ratings", F.posexplode("event_item_ids").alias("pos", "item_id"))
+    ev = ev.select("user_id", "slot", "pos", "item_id", F.element_at("event_ratings", F.col("pos") + 1).alias("rating"))
+    return Q.oldest_per_user(ev, n, order=("slot", "pos"))
+
+
 def point_in_time(slots: DataFrame, max_history: int = 200, max_candidates: int = 20) -> DataFrame:
     """For each active train or inference slot: history is the events of the user's earlier
-    slots (the eval slot excluded for inference), candidates this slot's own."""
-    w = Window.partitionBy("user_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.collect_list(F.struct("slot", "phase", "event_item_ids", "event_ratings")).over(w)
-    with_prior = slots.withColumn("_prior", prior)
+    slots (the eval slot excluded for inference), candidates this slot's own.
+
+    A history is the first ``max_history`` events of the user's earlier slots, so it
+    is always a part of the first ``max_history`` events of the user's whole stream.
+    Those (with and without eval slots) are taken once per user with a group limit
+    and each chosen slot keeps the ones from smaller slot numbers: the work per slot
+    is bounded by ``max_history`` however many slots or events a user has.
+    """
+    is_eval = F.col("phase").eqNullSafe("eval")
+    first_all = _first_events(slots, max_history).withColumn("_ne", F.lit(False))
+    first_ne = _first_events(slots.filter(~is_eval), max_history).withColumn("_ne", F.lit(True))
+    ev = F.struct("slot", "pos", "item_id", "rating")
+    firsts = first_all.unionByName(first_ne).groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("_ne"), ev))).alias("_all"),
+        F.sort_array(F.collect_list(F.when(F.col("_ne"), ev))).alias("_noeval"),
+    )
     active = (F.size("cand_item_ids") > 0) | (F.size("event_item_ids") > 0)
-    chosen = with_prior.filter(active & F.col("phase").isin("train", "inference"))
-    usable = F.when(
-        F.col("phase") == "inference", F.filter("_prior", lambda s: s["phase"] != "eval")
-    ).otherwise(F.col("_prior"))
-    chosen = chosen.withColumn("_use", F.array_sort(usable))
-    return chosen.select(
+    chosen = slots.filter(active & F.col("phase").isin("train", "inference"))
+    pool = F.when(F.col("phase") == "inference", F.col("_noeval")).otherwise(F.col("_all"))
+    prior = F.filter(F.coalesce(pool, F.array().cast("array<struct<slot:int,pos:int,item_id:bigint,rating:float>>")), lambda e: e["slot"] < F.col("slot"))
+    out = chosen.join(firsts, "user_id", "left").withColumn("_h", F.slice(prior, 1, max_history))
+    return out.select(
         "user_id", "slot", "period", "phase",
-        F.slice(F.flatten(F.col("_use.event_item_ids")), 1, max_history).alias("history_item_ids"),
-        F.slice(F.flatten(F.col("_use.event_ratings")), 1, max_history).alias("history_ratings"),
+        F.col("_h.item_id").alias("history_item_ids"),
+        F.col("_h.rating").alias("history_ratings"),
         F.slice("cand_item_ids", 1, max_candidates).alias("cand_item_ids"),
         F.slice("cand_ratings", 1, max_candidates).alias("cand_ratings"),
     )
