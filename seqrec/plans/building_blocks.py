@@ -71,6 +71,20 @@ SELECT item_id, row_number() OVER (ORDER BY first_ts, first_user, item_id) AS co
 """
 
 
+# Reference SQL for each user's newest 200 clean ratings as time-ordered lists.
+BUILD_SEQUENCES_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, item_id DESC NULLS LAST, rating DESC) AS rn
+  FROM ({CLEAN_RATINGS_SQL})
+)
+SELECT user_id,
+  list(item_id ORDER BY ts, item_id NULLS FIRST, rating) AS item_ids,
+  list(rating ORDER BY ts, item_id NULLS FIRST, rating) AS ratings,
+  list(ts ORDER BY ts, item_id NULLS FIRST, rating) AS timestamps
+FROM o WHERE rn <= 200 GROUP BY user_id
+"""
+
+
 def filter_min_support(spark: SparkSession, data_dir: str, min_support: int = 5) -> DataFrame:
     """Clean ratings whose item and user each have at least ``min_support`` ratings, users
     left with fewer removed afterwards: (user_id, item_id, rating, ts)."""

@@ -26,6 +26,7 @@ CASES = [
     (building_blocks.split_by_user, building_blocks.SPLIT_BY_USER_SQL, None),
     (building_blocks.encode_sorted, building_blocks.ENCODE_SORTED_SQL, None),
     (building_blocks.encode_first_seen, building_blocks.ENCODE_FIRST_SEEN_SQL, None),
+    (building_blocks.build_sequences, building_blocks.BUILD_SEQUENCES_SQL, None),
 ]
 
 
