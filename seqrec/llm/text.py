@@ -18,8 +18,8 @@ SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C55
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: ASCII white space: space and the codes 9 to 13.
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -123,7 +123,7 @@ def find_runs(inside: np.ndarray, offsets: np.ndarray) -> Runs:
 def words(column: pa.Array) -> tuple[np.ndarray, Runs]:
     """Lower-case (A-Z only) bytes of a column and its words, the runs of anything but ASCII white space."""
     data, offsets = text_buffer(column)
-    return _LOWER[data], find_runs(~_SPACE[data], offsets)
+    return _LOWER[data], find_runs(~SPACE[data], offsets)
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, Runs]:
