@@ -2,7 +2,8 @@
 
 The lexicon is learnt from labelled texts.  It holds word beginnings that occur in toxic texts and hardly in others,
 in so many different contexts that neither chance nor a text with many copies explains them.  A word beginning also
-catches its inflected forms.
+catches its inflected forms.  Beginnings that harmless words share are ambiguous; they count for less, by how often
+they occur.
 
 All terms form a trie.  The Levenshtein automaton of the trie accepts words that begin with a term, and words that
 are one edit from a whole term.  It is compiled to a table, so that all words of a batch advance by one character at
@@ -54,25 +55,32 @@ def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Runs]:
 
 @dataclass
 class Automaton:
-    """A table of states by character class.  State 0 is dead, 1 has found a whole term; ``near`` accepts at a word's end."""
+    """A table of states by character class.
+
+    State 0 is dead, 1 has found a whole term, 2 an ambiguous one, and 3 starts.  ``near`` accepts at a word's end.
+    """
 
     letters: np.ndarray
     table: np.ndarray
     near: np.ndarray
 
     @classmethod
-    def compile(cls, terms: list[str], shortest_misspelt: int = SHORTEST_MISSPELT) -> Automaton:
+    def compile(cls, terms: list[str], ambiguous: list[str] = (), shortest_misspelt: int = SHORTEST_MISSPELT) -> Automaton:
         children: list[dict[str, int]] = [{}]
         final: dict[int, int] = {}
-        for term in terms:
+        unsure: set[int] = set()
+        for term in [*terms, *ambiguous]:
             node = 0
             for c in term:
                 if c not in children[node]:
                     children[node][c] = len(children)
                     children.append({})
                 node = children[node][c]
-            final[node] = len(term)
-        alphabet = sorted({c for term in terms for c in term})
+            if term in ambiguous:
+                unsure.add(node)
+            else:
+                final[node] = len(term)
+        alphabet = sorted({c for term in [*terms, *ambiguous] for c in term})
 
         def closed(reached: dict[int, int]) -> frozenset[tuple[int, int]]:
             """Add the nodes that a missing character leads to."""
@@ -94,8 +102,8 @@ class Automaton:
             return closed(reached)
 
         start = closed({0: 0})
-        numbers, rows, queue = {frozenset(): 0, "found": 1, start: 2}, {0: [0] * (len(alphabet) + 1), 1: [1] * (len(alphabet) + 1)}, deque([start])
-        near = {0: False, 1: False}
+        numbers, rows, queue = {frozenset(): 0, "found": 1, "unsure": 2, start: 3}, {k: [k] * (len(alphabet) + 1) for k in range(3)}, deque([start])
+        near = {0: False, 1: False, 2: False}
         while queue:
             state = queue.popleft()
             near[numbers[state]] = any(final.get(node, 0) >= shortest_misspelt for node, _ in state)
@@ -104,6 +112,8 @@ class Automaton:
                 after = step(state, c)
                 if any(edits == 0 and node in final for node, edits in after):
                     after = "found"
+                elif any(edits == 0 and node in unsure for node, edits in after):
+                    after = "unsure"
                 elif after not in numbers:
                     numbers[after] = len(numbers)
                     queue.append(after)
@@ -115,30 +125,31 @@ class Automaton:
         order = range(len(numbers))
         return cls(letters, np.array([rows[k] for k in order], np.int32), np.array([near[k] for k in order]))
 
-    def match(self, codes: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the words that begin with a term, and of those that are one edit from a term."""
+    def match(self, codes: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of the words that begin with a term, of those one edit from a term, and of the ambiguous ones."""
         kind = self.letters[np.where(codes < _TABLE, codes, 0)]
-        word, state, at = np.arange(len(runs.start)), np.full(len(runs.start), 2, np.int32), runs.start.copy()
-        exact, near = [], []
+        word, state, at = np.arange(len(runs.start)), np.full(len(runs.start), 3, np.int32), runs.start.copy()
+        exact, near, unsure = [], [], []
         while len(word):
             state = self.table[state, kind[at]]
             at = at + 1
             exact.append(word[state == 1])
-            ended = (at == runs.end[word]) & (state > 1)
+            unsure.append(word[state == 2])
+            ended = (at == runs.end[word]) & (state > 2)
             near.append(word[ended & self.near[state]])
-            left = (state > 1) & ~ended
+            left = (state > 2) & ~ended
             word, state, at = word[left], state[left], at[left]
         join = lambda parts: np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
-        return join(exact), join(near)
+        return join(exact), join(near), join(unsure)
 
 
-FEATURES = ["exact", "exact_quoted", "near", "near_quoted", "crowded", "any_exact"]
+FEATURES = ["exact", "exact_quoted", "near", "near_quoted", "crowded", "any_exact", "ambiguous", "ambiguous_rate"]
 
 
 def context_counts(column: pa.Array, automaton: Automaton) -> np.ndarray:
     """One row of ``FEATURES`` for each text: hits by kind, in or out of quotation marks, and hits with others nearby."""
     codes, offsets, runs = letter_runs(column)
-    exact, near = automaton.match(codes, runs)
+    exact, near, unsure = automaton.match(codes, runs)
     hits = np.concatenate([exact, near])
     is_near = np.arange(len(hits)) >= len(exact)
     row = runs.row[hits]
@@ -152,12 +163,14 @@ def context_counts(column: pa.Array, automaton: Automaton) -> np.ndarray:
     count = lambda chosen: np.bincount(row[chosen], minlength=n).astype(float)
     plain = count(~is_near & ~quoted)
     columns = [plain, count(~is_near & quoted), count(is_near & ~quoted), count(is_near & quoted), count((others > 0) & ~quoted)]
-    return np.column_stack([*(np.log1p(c) for c in columns), plain > 0])
+    ambiguous = np.bincount(runs.row[unsure], minlength=n)
+    return np.column_stack([*(np.log1p(c) for c in columns), plain > 0, np.log1p(ambiguous), np.log1p(1000 * ambiguous / (np.diff(runs.offsets) + 50))])
 
 
 @dataclass
 class ToxicityModel:
     terms: list[str]
+    ambiguous: list[str]
     automaton: Automaton
     weights: np.ndarray
 
@@ -204,30 +217,35 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["term", "before", "after"])
 
 
-def learn_lexicon(texts: DataFrame) -> list[str]:
-    """Word beginnings that mark toxic texts, from rows with ``text`` and ``toxic`` (0 or 1).
+def learn_lexicon(texts: DataFrame) -> tuple[list[str], list[str]]:
+    """Word beginnings that mark toxic texts, and ambiguous ones, from rows with ``text`` and ``toxic`` (0 or 1).
 
-    A term occurs in two toxic texts or more and in at most one clean text for every fifty.  Its number of different
-    contexts must be too large for chance, given the share of toxic texts and the number of terms that are tried.
+    A term occurs in at most one clean text for every fifty toxic ones, an ambiguous term in at most as many clean as
+    toxic texts.  Both must occur in too many toxic texts for chance, given the share of toxic texts and the number of
+    beginnings that are tried; and in so many different contexts too, which a passage with many copies doesn't give.
     """
-    counted = stored(texts.mapInArrow(_occurrences, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-beginnings")
-    marked = counted.where("toxic >= 2 AND clean * 50 <= toxic").select("term")
     n_texts, n_toxic = texts.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == n_texts:
-        return []
-    needed = math.log(max(2, counted.where("toxic + clean > 1").count())) / math.log(n_texts / n_toxic) + 1
+        return [], []
+    counted = stored(texts.mapInArrow(_occurrences, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-beginnings")
+    needed = math.log(max(2, counted.where("toxic + clean > 1").count()))
+    share, rate = n_toxic / n_texts, F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    # Logarithm of how unlikely the counts are if the term has nothing to do with the label.
+    surprise = F.col("toxic") * F.log(rate / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - share))).otherwise(0.0)
+    sure = F.expr("clean * 50 <= toxic")
+    marked = counted.where("toxic >= 2 AND clean <= toxic").where(sure | (surprise >= needed)).select("term", sure.alias("sure"))
     contexts = texts.where("toxic = 1").mapInArrow(_contexts, "term string, before string, after string").join(marked, "term").distinct()
-    ranked = contexts.groupBy("term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= needed).orderBy(F.desc("contexts"), "term")
-    found = {r["term"]: r["contexts"] for r in ranked.limit(20 * MOST_TERMS).collect()}
+    ranked = contexts.groupBy("term", "sure").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= needed / -math.log(share) + 1)
+    found = {r["term"]: (r["contexts"], r["sure"]) for r in ranked.orderBy(F.desc("contexts"), "term").limit(20 * MOST_TERMS).collect()}
     chosen: list[str] = []
-    for term in sorted(found, key=lambda t: (-found[t], t)):
+    for term in sorted(found, key=lambda t: (-found[t][0], t)):
         if len(chosen) == MOST_TERMS:
             break
         if any(term.startswith(c) or c.startswith(term) for c in chosen):
             continue
         # Of the beginnings of the same words, the longest that loses hardly any of them is the most specific.
-        chosen.append(max((t for t in found if t.startswith(term) and found[t] >= 0.9 * found[term]), key=lambda t: (len(t), t)))
-    return chosen
+        chosen.append(max((t for t in found if t.startswith(term) and found[t][0] >= 0.9 * found[term][0]), key=lambda t: (len(t), t)))
+    return [t for t in chosen if found[t][1]], [t for t in chosen if not found[t][1]]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray:
@@ -256,17 +274,17 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     spark = labelled.sparkSession
     ship_package(spark)
     texts = stored(labelled.select("text", F.col("toxic").cast("int").alias("toxic")), "labelled-texts")
-    terms = learn_lexicon(texts)
-    automaton = Automaton.compile(terms)
+    terms, ambiguous = learn_lexicon(texts)
+    automaton = Automaton.compile(terms, ambiguous)
     schema = "toxic int, " + ", ".join(f"{f} double" for f in FEATURES)
     rows = texts.mapInArrow(partial(_measure, automaton=spark.sparkContext.broadcast(automaton)), schema).toPandas()
     toxic = rows["toxic"].to_numpy(float)
-    if terms:
+    if terms or ambiguous:
         weights = fit_logistic(rows[FEATURES].to_numpy(float), toxic)
     else:
         share = min(max(toxic.sum() / (len(toxic) + 1), 1e-6), 1 - 1e-6)
         weights = np.array([math.log(share / (1 - share)), *[0.0] * len(FEATURES)])
-    return ToxicityModel(terms, automaton, weights)
+    return ToxicityModel(terms, ambiguous, automaton, weights)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
