@@ -132,6 +132,21 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, Runs]:
     return substring_hashes(prefix_hashes(data), runs.start, runs.end), runs
 
 
+#: Code points below this have their case and kind in tables; all others but general punctuation count as letters.
+LATIN = 0x250
+_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(LATIN))], np.uint32)
+_LETTER = np.array([chr(i).isalnum() for i in range(LATIN)])
+_PUNCTUATION = (0x2000, 0x206F)
+
+
+def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Runs]:
+    """Lower-case characters, each row's offset in them, and the runs of letters and digits."""
+    codes, offsets = code_points(column)
+    low = np.minimum(codes, LATIN - 1)
+    inside = np.where(codes < LATIN, _LETTER[low], (codes < _PUNCTUATION[0]) | (codes > _PUNCTUATION[1]))
+    return np.where(codes < LATIN, _LOWER[low], codes), offsets, find_runs(inside, offsets)
+
+
 def as_long(x: np.ndarray) -> pa.Array:
     """Unsigned 64-bit values as Spark's signed longs."""
     return pa.array(x.view(np.int64))

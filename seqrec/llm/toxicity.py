@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from seqrec.config import ship_package
 from seqrec.llm.tables import corpus_table, stored
-from seqrec.llm.text import Runs, code_points, find_runs, slices
+from seqrec.llm.text import LATIN, Runs, letter_runs, slices
 
 #: Labelled texts that the lexicon and the model are fitted on, about; chosen by a hash of their ids.
 FIT_TEXTS = 20_000
@@ -39,19 +39,6 @@ SHORTEST_MISSPELT = 5
 WINDOW = 60
 QUOTES = "\"“”„«»‹›"
 
-_TABLE = 0x250
-_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(_TABLE))], np.uint32)
-_LETTER = np.array([chr(i).isalnum() for i in range(_TABLE)])
-_PUNCTUATION = (0x2000, 0x206F)
-
-
-def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Runs]:
-    """Lower-case characters, each row's offset in them, and the runs of letters and digits."""
-    codes, offsets = code_points(column)
-    low = np.minimum(codes, _TABLE - 1)
-    inside = np.where(codes < _TABLE, _LETTER[low], (codes < _PUNCTUATION[0]) | (codes > _PUNCTUATION[1]))
-    return np.where(codes < _TABLE, _LOWER[low], codes), offsets, find_runs(inside, offsets)
-
 
 @dataclass
 class Automaton:
@@ -119,7 +106,7 @@ class Automaton:
                     queue.append(after)
                 row.append(numbers[after])
             rows[numbers[state]] = row
-        letters = np.zeros(_TABLE, np.int32)
+        letters = np.zeros(LATIN, np.int32)
         for k, c in enumerate(alphabet):
             letters[ord(c)] = k + 1
         order = range(len(numbers))
@@ -127,7 +114,7 @@ class Automaton:
 
     def match(self, codes: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the words that begin with a term, of those one edit from a term, and of the ambiguous ones."""
-        kind = self.letters[np.where(codes < _TABLE, codes, 0)]
+        kind = self.letters[np.where(codes < LATIN, codes, 0)]
         word, state, at = np.arange(len(runs.start)), np.full(len(runs.start), 3, np.int32), runs.start.copy()
         exact, near, unsure = [], [], []
         while len(word):
