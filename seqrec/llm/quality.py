@@ -18,116 +18,131 @@ from pyspark.sql import functions as F
 
 from seqrec.llm.tables import corpus_table, cut, stored
 
-_SPACE = " \t\n\x0b\f\r"
-_SPACES = r"[\x20\x09-\x0D]+"
-#: Characters that count as symbols.
-SYMBOLS = "#*$%&|<>"
+_SPACE = r"[\x20\x09-\x0D]"
+_SYMBOL = r"[#*$%&|<>]"
+#: Capitals, symbols or loud marks in a row, and bars, which stand between the cells of a table.
+_ODD = r"\||[\p{Lu}#*$%&<>!?]{2,}+"
 #: Fewest words of a document, and most of its words in repeated windows, in percent.
 FEWEST_WORDS, MOST_REPEATED = 50, 50
 
-#: Each rule: a value, below which it votes good, and above which it votes poor; between them it abstains.
-RULES: dict[str, tuple[str, float, float]] = {
-    "symbols": ("n_symbols / n_words", 0.05, 0.25),
-    "repeated_words": ("n_repeat_words / n_words", 0.1, 0.3),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.1, 0.3),
-    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.15, 0.4),
-    "marks": ("n_marks / n_words", 0.4, 0.8),
-    "few_distinct_words": ("1 - n_distinct_words / n_words", 0.6, 0.8),
-    "long_words": ("word_chars / n_words", 9.0, 12.0),
+#: Each rule: a value, the range in which it votes good (null: never), and the value from which it votes poor.
+RULES: dict[str, tuple[str, tuple[float, float] | None, float]] = {
+    "symbols": ("n_symbols / n_words", None, 0.25),
+    "capitals": ("n_capitals / word_chars", None, 0.4),
+    "marks": ("n_marks / n_words", None, 0.9),
+    "repeated_words": ("n_repeat_words / n_words", None, 0.3),
+    "repeated_lines": ("n_dup_lines / n_lines", None, 0.3),
+    "odd_words": ("n_odd / n_words", (0.0, 0.15), 0.4),
+    "sentence_length": ("n_words / (n_stops + 1)", (3.0, 40.0), 200.0),
 }
 PASSES = 30
-#: Votes that each rule is taken to have cast besides the documents' own, which keeps rates off zero and one.
-PRIOR_VOTES = 2.0
-#: Share of good votes and of poor votes on good documents that the fit starts from; mirrored for poor documents.
-START = (0.7, 0.1)
+#: Documents of either class whose votes at the starting rates are added to the real ones; rates stay off zero and one.
+PRIOR_DOCUMENTS = 5.0
+#: Starting rates of good and of poor votes, on good documents and then on poor ones.
+START = (0.8, 0.02, 0.3, 0.3)
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, for use in nested functions over arrays."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+def with_repeated_words(docs: DataFrame) -> DataFrame:
+    """Turn the column ``words`` into ``n_repeat_words``: words in three-word windows that occur twice or more in the list.
 
-
-def repeated_words(words: Column) -> Column:
-    """Number of words in three-word windows that occur twice or more in the list."""
-    n = F.size(words)
-    windows = F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i), F.get(words, i + 1)))
-
-    def count(hashes: Column) -> Column:
-        pairs = F.sort_array(F.arrays_zip(hashes.alias("hash"), F.sequence(F.lit(0), F.size(hashes) - 1).alias("at")))
-
-        def starts(ordered: Column) -> Column:
-            same = lambda x, i: F.get(ordered, i)["hash"] == x["hash"]
-            return F.filter(ordered, lambda x, i: F.coalesce(same(x, i - 1), F.lit(False)) | F.coalesce(same(x, i + 1), F.lit(False)))
-
-        places = F.sort_array(F.transform(_let(pairs, starts), lambda x: x["at"]))
-        # Windows that start within three words of each other share words, which count once.
-        covered = _let(places, lambda p: F.aggregate(F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3)))), F.lit(0), lambda a, x: a + x))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered)
-
-    return F.when(n < 4, 0).otherwise(_let(windows, count)).cast("long")
+    A window's hash moves up to make room for its place.  Sorted, equal windows are neighbours then and still know
+    where they are.  Each step is a column of its own, so that it is computed once for a text.
+    """
+    room = F.length(F.bin(F.size("windows")))
+    up = lambda x: F.call_function("shiftleft", x, F.col("room"))
+    down = lambda x: F.call_function("shiftright", x, F.col("room"))
+    hashed = docs.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
+    triples = F.transform("hashes", lambda x, i: F.xxhash64(x, F.get("hashes", i + 1), F.get("hashes", i + 2)))
+    windows = hashed.withColumn("windows", F.slice(triples, F.lit(1), F.greatest(F.lit(0), F.size("hashes") - 2))).drop("hashes")
+    placed = F.transform("windows", lambda x, i: up(x).bitwiseOR(i.cast("long")))
+    none = F.array().cast("array<bigint>")
+    some = F.size(F.array_distinct("windows")) < F.size("windows")
+    ordered = windows.withColumn("room", room).withColumn("ordered", F.when(some, F.sort_array(placed)).otherwise(none)).drop("windows")
+    same = lambda x, i: F.coalesce(down(x) == down(F.get("ordered", i)), F.lit(False))
+    again = F.filter("ordered", lambda x, i: same(x, i - 1) | same(x, i + 1))
+    places = F.sort_array(F.transform(again, lambda x: x - up(down(x))))
+    found = ordered.withColumn("places", places).drop("ordered", "room")
+    # Windows that start within three words of each other share words, which count once.
+    new_words = F.transform("places", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - x, F.lit(3))))
+    return found.withColumn("n_repeat_words", F.aggregate(new_words, F.lit(0).cast("long"), lambda total, x: total + x)).drop("places")
 
 
 def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Counts that the rules look at, one row per input row.  Null texts count as empty."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    outer = F.expr(r"trim(BOTH ' \t\n\u000B\f\r' FROM text)")
-    split = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("words", F.when(F.length(outer) > 0, F.split(outer, _SPACES)).otherwise(F.array().cast("array<string>")))
-    without = lambda chars: F.length(F.translate("text", chars, ""))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, _SPACE, "")) > 0)
-    length = F.length("text")
-    return split.select(
+    # Plain replacement and splitting at one character are many times faster than a pattern.
+    spaced = reduce(lambda x, c: F.replace(x, F.lit(c), F.lit(" ")), "\t\n\x0b\f\r", F.col("text"))
+    split = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("words", F.array_remove(F.split(spaced, " "), ""))
+    count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
+    lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
+    counted = split.withColumn("lines", lines).select(
         "id",
+        "words",
         F.size("words").cast("long").alias("n_words"),
-        without(_SPACE).cast("long").alias("word_chars"),
-        (length - without(SYMBOLS)).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("again"))).alias("lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
-        (length - without("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).cast("long").alias("n_capitals"),
-        (length - without("!?.,;:")).cast("long").alias("n_marks"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
-    ).select("*", F.col("lines.n").cast("long").alias("n_lines"), F.col("lines.again").cast("long").alias("n_dup_lines")).drop("lines")
+        (F.length("text") - count(_SPACE)).alias("word_chars"),
+        count(_SYMBOL).alias("n_symbols"),
+        count("[A-Z]").alias("n_capitals"),
+        count("[!?;:,]").alias("n_marks"),
+        count("[.!?]").alias("n_stops"),
+        count(_ODD).alias("n_odd"),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+    )
+    return with_repeated_words(counted)
 
 
 def votes() -> list[Column]:
     """Each rule's vote: 1 for good, -1 for poor, 0 where it abstains.  All abstain on a text without words."""
-    return [
-        F.when(F.col("n_words") == 0, 0).when(F.expr(value) < good, 1).when(F.expr(value) > poor, -1).otherwise(0).cast("int").alias(name)
-        for name, (value, good, poor) in RULES.items()
-    ]
 
+    def vote(name: str) -> Column:
+        value, good, poor = RULES[name]
+        chosen = F.when(F.col("n_words") == 0, 0).when(F.expr(value) >= poor, -1)
+        if good:
+            chosen = chosen.when(F.expr(value).between(*good), 1)
+        return chosen.otherwise(0).cast("int").alias(name)
 
-def posterior(good_share: float, rates: dict[str, tuple[float, float, float, float]]) -> Column:
-    """Probability of being good, from the share of good documents and each rule's rates.
+    return [vote(name) for name in RULES]
 
-    The rates are those of a good and a poor vote on good documents, then on poor ones.
-    """
-
-    def likelihood(good: bool) -> Column:
-        each = [F.when(F.col(name) == 1, r[0 if good else 2]).when(F.col(name) == -1, r[1 if good else 3]).otherwise(1.0) for name, r in rates.items()]
-        return reduce(mul, each, F.lit(good_share if good else 1 - good_share))
 
-    return likelihood(True) / (likelihood(True) + likelihood(False))
+Rates = dict[str, tuple[float, float, float, float]]
 
 
-def fit_rules(patterns: DataFrame) -> tuple[float, dict[str, tuple[float, float, float, float]]]:
-    """Share of good documents and each rule's rates, from vote patterns and their ``count``.
+def posterior(good_share: float, rates: Rates) -> Column:
+    """Probability of being good, from the share of good documents and each rule's rates.
 
-    An abstention says nothing, so rates are those among a rule's votes.
+    The rates are those of a good and a poor vote on good documents, then on poor ones; the rest abstain.
     """
-    share, rates = 0.8, {name: (START[0], START[1], START[1], START[0]) for name in RULES}
+
+    def likelihood(good: bool) -> Column:
+        table = []
+        for r in rates.values():
+            yes, no = r[:2] if good else r[2:]
+            table += [no, 1 - yes - no, yes]
+        # The share rides on the first rule.  All numbers are data of one array, so that Spark compiles the plan once.
+        table[:3] = [x * (good_share if good else 1 - good_share) for x in table[:3]]
+        return reduce(mul, (F.get(F.lit(table), F.col(name) + F.lit(3 * k + 1)) for k, name in enumerate(rates)))
+
+    good, poor = likelihood(True), likelihood(False)
+    return good / (good + poor)
+
+
+def fit_rules(patterns: DataFrame) -> tuple[float, Rates]:
+    """Share of good documents and each rule's rates, from vote patterns and their ``count``."""
+    share, start = 0.8, {name: START if good else (0.001, START[1], 0.001, START[3]) for name, (_, good, _) in RULES.items()}
+    rates = start
     for _ in range(PASSES):
-        good = F.col("count") * posterior(share, rates)
-        poor = F.col("count") - good
-        sums = [F.sum(F.when(F.col(name) == vote, weight).otherwise(0.0)) for name in RULES for weight in (good, poor) for vote in (1, -1)]
-        total, good_total, *each = patterns.agg(F.sum("count"), F.sum(good), *sums).first()
-        if not total:
+        weighted = patterns.withColumn("good", F.col("count") * posterior(share, rates)).withColumn("poor", F.col("count") - F.col("good"))
+        sums = [F.sum(F.when(F.col(name) == vote, F.col(side)).otherwise(0.0)) for name in RULES for side in ("good", "poor") for vote in (1, -1)]
+        n_good, n_poor, *each = weighted.agg(F.sum("good"), F.sum("poor"), *sums).first()
+        if n_good is None:
             break
-        before, share = share, (good_total + PRIOR_VOTES) / (total + 2 * PRIOR_VOTES)
-        for k, name in enumerate(RULES):
-            a, b, c, d = each[4 * k : 4 * k + 4]
-            yes, no = a + b + PRIOR_VOTES, c + d + PRIOR_VOTES
-            rates[name] = ((a + PRIOR_VOTES * START[0]) / yes, (b + PRIOR_VOTES * (1 - START[0])) / yes, (c + PRIOR_VOTES * (1 - START[0])) / no, (d + PRIOR_VOTES * START[0]) / no)
-        if abs(share - before) < 1e-6:
+        before, share = share, (n_good + PRIOR_DOCUMENTS) / (n_good + n_poor + 2 * PRIOR_DOCUMENTS)
+        of = (n_good, n_good, n_poor, n_poor)
+        rates = {
+            name: tuple((x + PRIOR_DOCUMENTS * p) / (n + PRIOR_DOCUMENTS) for x, p, n in zip(each[4 * k : 4 * k + 4], start[name], of))
+            for k, name in enumerate(RULES)
+        }
+        if abs(share - before) < 1e-5:
             break
     return share, rates
 
