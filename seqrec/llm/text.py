@@ -7,7 +7,7 @@ a task whatever the batch size; only a single text that is longer than a slice m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,7 +134,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, Runs]:
 
 #: Code points below this have their case and kind in tables; all others but general punctuation count as letters.
 LATIN = 0x250
-_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(LATIN))], np.uint32)
+_LATIN_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(LATIN))], np.uint32)
 _LETTER = np.array([chr(i).isalnum() for i in range(LATIN)])
 _PUNCTUATION = (0x2000, 0x206F)
 
@@ -144,7 +144,40 @@ def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Runs]:
     codes, offsets = code_points(column)
     low = np.minimum(codes, LATIN - 1)
     inside = np.where(codes < LATIN, _LETTER[low], (codes < _PUNCTUATION[0]) | (codes > _PUNCTUATION[1]))
-    return np.where(codes < LATIN, _LOWER[low], codes), offsets, find_runs(inside, offsets)
+    return np.where(codes < LATIN, _LATIN_LOWER[low], codes), offsets, find_runs(inside, offsets)
+
+
+class WordMemo:
+    """Numbers words as they are learnt and remembers them in slots that their hashes name, until others take the slots.
+
+    A Python worker keeps its memo from task to task.  It starts afresh after ``most`` words, which bounds its memory.
+    """
+
+    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], first: int = 1, bits: int = 22, most: int = 3_000_000):
+        self.learn, self.forget, self.first, self.bits, self.most = learn, forget, first, bits, most
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes = np.zeros(1 << self.bits, np.uint64)
+        self.numbers = np.zeros(1 << self.bits, np.int32)
+        self.count = self.first
+        self.forget()
+
+    def find(self, data: np.ndarray, runs: Runs, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, after calling ``learn`` with those that aren't remembered."""
+        if self.count > self.most:
+            self.clear()
+        slot = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        number = self.numbers[slot]
+        new = np.flatnonzero((self.hashes[slot] != hashes) | (number == 0))
+        if len(new):
+            distinct, first, inverse = np.unique(hashes[new], return_index=True, return_inverse=True)
+            at, raw = new[first], data.tobytes()
+            self.learn([raw[a:b] for a, b in zip(runs.start[at].tolist(), runs.end[at].tolist())])
+            number[new] = self.count + inverse
+            self.hashes[slot[at]], self.numbers[slot[at]] = distinct, self.count + np.arange(len(at))
+            self.count += len(at)
+        return number
 
 
 def as_long(x: np.ndarray) -> pa.Array:

@@ -26,15 +26,11 @@ from tokenizers import Tokenizer
 
 from seqrec.config import ship_package, work_path
 from seqrec.llm.tables import corpus_table
-from seqrec.llm.text import SPACE, Runs, find_runs, lists, prefix_hashes, slices, substring_hashes, text_buffer
+from seqrec.llm.text import SPACE, WordMemo, find_runs, lists, prefix_hashes, slices, substring_hashes, text_buffer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Appended to each document.
 END_ID = 1
-#: Slots for remembered words, and the number of learnt words after which a Python worker starts afresh.
-SLOT_BITS = 22
-SLOTS = 1 << SLOT_BITS
-REMEMBERED_WORDS = 3_000_000
 
 WRITER_OPTIONS = {
     "compression": "zstd",
@@ -51,50 +47,32 @@ WRITER_OPTIONS = {
 class WordEncoder:
     """Encodes texts word by word and remembers words' ids.
 
-    This gives the ids of the whole text for a tokenizer that splits at white space and drops it.  A word is
-    remembered in the slot that its hash names, until another word takes the slot.
+    This gives the ids of the whole text for a tokenizer that splits at white space and drops it.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
+        self.memo = WordMemo(self._learn, self._forget)
 
     def _forget(self) -> None:
-        self.hashes = np.zeros(SLOTS, np.uint64)
-        self.entries = np.zeros(SLOTS, np.int32)
+        # Number 0 is the end of a text.
         self.ids = np.array([END_ID], np.int32)
         self.start = np.array([0], np.int64)
         self.length = np.array([1], np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Add an entry for each word."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+    def _learn(self, words: list[bytes]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)]
         length = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(length.sum()))])
 
-    def _entries(self, data: np.ndarray, runs: Runs) -> np.ndarray:
-        """The entry of each word, after learning those that aren't remembered."""
-        if len(self.length) > REMEMBERED_WORDS:
-            self._forget()
-        hashes = substring_hashes(prefix_hashes(data), runs.start, runs.end)
-        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        entry = self.entries[slot]
-        new = np.flatnonzero((self.hashes[slot] != hashes) | (entry == 0))
-        if len(new):
-            distinct, first, inverse = np.unique(hashes[new], return_index=True, return_inverse=True)
-            at, base, raw = new[first], len(self.length), data.tobytes()
-            self._learn([raw[a:b].decode("utf-8") for a, b in zip(runs.start[at].tolist(), runs.end[at].tolist())])
-            entry[new] = base + inverse
-            self.hashes[slot[at]], self.entries[slot[at]] = distinct, base + np.arange(len(at))
-        return entry
-
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with the end id after each text, and the number of each text's ids."""
         data, offsets = text_buffer(column)
         runs = find_runs(~SPACE[data], offsets)
-        entry = np.insert(self._entries(data, runs), runs.offsets[1:], 0)
+        hashes = substring_hashes(prefix_hashes(data), runs.start, runs.end)
+        entry = np.insert(self.memo.find(data, runs, hashes), runs.offsets[1:], 0)
         length = self.length[entry]
         before = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.arange(before[-1]) + np.repeat(self.start[entry] - before[:-1], length)]
