@@ -7,8 +7,9 @@ their sets overlap.  Slots are grouped in bands; documents that agree in a whole
 
 Documents with equal sets are one class from the start, so copies cost one row each.  Within a bucket each class is
 paired with the bucket's smallest class only: a star, whose size grows with the bucket and not with its square.  What
-the stars leave apart is compared in a second step, in which only classes of one bucket that are still in different
-components meet; so no link between classes of one bucket is lost.
+the stars leave apart is compared in a last step: where a bucket holds classes of different groups, those of the
+smaller group are held against the larger group as a whole, in blocks of bounded size.  So no link between classes of
+one bucket is lost, and no list of pairs is made for it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from seqrec.llm.text import as_long, lists, mix64, slices, word_hashes
 SLOTS = 128
 #: Slots in a band.  With 32 bands of 4, a pair at similarity 0.8 shares a bucket but for one case in ten million.
 BAND_SLOTS = 4
+#: Sets on either side that are held against each other in one task.
+BLOCK = 256
 _SLOT_BITS = np.uint64(64 - 7)
 #: For each slot, the order in which it looks for a filled one.
 _ORDER = np.argsort(mix64(np.arange(SLOTS * SLOTS, dtype=np.uint64)).reshape(SLOTS, SLOTS), axis=1)
@@ -154,10 +158,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     stars = buckets.where("class <> centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
     nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _confirmed(stored(nearest, "stars"), texts, shingle_words, percent)
-    for candidates in (_across_stars, _across_buckets):
-        groups = stored(connected_components(links), "groups")
-        pairs = stored(candidates(buckets, groups, percent), "pairs")
-        links = links.unionByName(_confirmed(pairs, texts, shingle_words, percent))
+    groups = stored(connected_components(links), "groups")
+    links = links.unionByName(_confirmed(stored(_across_stars(buckets, groups), "pairs"), texts, shingle_words, percent))
+    groups = stored(connected_components(links), "groups")
+    links = links.unionByName(_across_groups(buckets, groups, texts, shingle_words, percent))
 
     groups = connected_components(links.unionByName(copies))
     # A row that is alone needs no join partner; repeated ids make repeated rows on the left side only.
@@ -172,7 +176,7 @@ def _with_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("component", "class"))
 
 
-def _across_stars(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _across_stars(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Classes and centres of their buckets that are still in different groups."""
     centres = groups.select(F.col("node").alias("centre"), F.col("component").alias("other"))
     both = _with_groups(buckets, groups).join(centres, "centre", "left")
@@ -180,18 +184,53 @@ def _across_stars(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFr
     return apart.select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
 
 
-def _across_buckets(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a bucket, are in different groups and have sizes that allow a link.
+def _across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between classes that share a bucket but are in different groups still.
 
-    Only classes outside their bucket centre's group start a pair, and pairs with the centre are known already.
+    Pairs with a bucket's centre are known already, so only buckets with a class outside the centre's group matter.
     """
-    rows = stored(_with_groups(buckets, groups), "grouped-buckets")
-    centre = rows.where("class = centre").select("key", F.col("component").alias("main"))
-    apart = rows.join(centre, "key").where("component <> main").select("key", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
-    other = rows.where("class <> centre").select("key", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("group_b"))
-    size = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
-    pairs = apart.join(other, "key").where((F.col("group_a") != F.col("group_b")) & size)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rows = stored(_with_groups(buckets, groups).select("key", "class", "centre", "component"), "grouped-buckets")
+    sides = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    # Groups of a bucket by their classes in it; each is held against those before it.
+    mixed = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+    sides = stored(sides.join(mixed, "key"), "bucket-sides")
+    left, right = sides.toDF("key", "component", "n"), sides.toDF("key", "target", "n_target")
+    smaller = (F.col("n") < F.col("n_target")) | (F.col("n") == F.col("n_target")) & (F.col("component") > F.col("target"))
+    meets = left.join(right, "key").where(smaller & (F.col("component") != F.col("target"))).select("key", "component", "target")
+    asked = stored(rows.join(meets, ["key", "component"]).select("class", "target").distinct(), "asked")
+
+    members = rows.select("class", F.col("component").alias("target")).distinct().join(asked.select("target").distinct(), "target", "left_semi")
+    blocks = lambda df, name: df.groupBy("target").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    parts = stored(blocks(members, "n_blocks").join(blocks(asked, "n_asked"), "target"), "group-sizes")
+    part = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("long")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    nodes = members.select("class").union(asked.select("class")).distinct().withColumnRenamed("class", "id")
+    sets = stored(texts.join(nodes, "id", "left_semi").mapInArrow(partial(_sets, size=size), "id long, shingles binary"), "group-sets").withColumnRenamed("id", "class")
+    held = members.join(parts, "target").select("target", "class", part("n_blocks").alias("block"), every("n_asked").alias("asked")).join(sets, "class")
+    asking = asked.join(parts, "target").select("target", "class", every("n_blocks").alias("block"), part("n_asked").alias("asked")).join(sets, "class")
+    held = held.toDF(*held.columns)  # New column identities: both sides read the same tables.
+    keys = ["target", "block", "asked"]
+    found = asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(partial(_links_between, percent=percent), "a long, b long")
+    return stored(found, "group-links")
+
+
+def _links_between(asking: pd.DataFrame, held: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of similar sets, one from either side."""
+    found = []
+    if len(held):
+        sets = [np.frombuffer(x, np.uint64) for x in held["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        for node, x in zip(asking["class"], asking["shingles"]):
+            x = np.frombuffer(x, np.uint64)
+            first, last = np.searchsorted(values, x), np.searchsorted(values, x, "right")
+            count = last - first
+            hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            shared = np.bincount(owner[hits], minlength=len(sets))
+            found += [(node, other) for other in held["class"][100 * shared >= percent * (sizes + len(x) - shared)]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
