@@ -52,6 +52,11 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.memo = WordMemo(self._learn, self._forget)
 
     def _forget(self) -> None:
@@ -61,11 +66,31 @@ class WordEncoder:
         self.length = np.array([1], np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)]
+        plain = np.fromiter((w.isalpha() for w in words), bool, len(words))
+        first, other = np.flatnonzero(plain), np.flatnonzero(~plain)
+        ids, length = self._encode_joined([words[k].decode("utf-8") for k in first])
+        more, more_length = self._encode_each([words[k].decode("utf-8") for k in other])
+        lengths, start = np.concatenate([length, more_length]), np.empty(len(words), np.int64)
+        order = np.concatenate([first, other])
+        start[order] = len(self.ids) + np.cumsum(lengths) - lengths
+        in_order = np.empty(len(words), np.int64)
+        in_order[order] = lengths
+        self.start, self.length = np.concatenate([self.start, start]), np.concatenate([self.length, in_order])
+        self.ids = np.concatenate([self.ids, ids, more])
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
-        self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(length.sum()))])
+        return np.fromiter(chain.from_iterable(encoded), np.int32, int(length.sum())), length
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of ASCII letters, many at a time.  Each ends with a token that ends a word; if not, each is encoded alone."""
+        lines = [" ".join(words[k : k + 500]) for k in range(0, len(words), 500)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)), np.int32)
+        ends = np.flatnonzero(self.ends_word[ids])
+        if len(ends) != len(words) or len(ends) and ends[-1] != len(ids) - 1:
+            return self._encode_each(words)
+        return ids, np.diff(ends, prepend=-1)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with the end id after each text, and the number of each text's ids."""
