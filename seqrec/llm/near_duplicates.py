@@ -7,9 +7,9 @@ their sets overlap.  Slots are grouped in bands; documents that agree in a whole
 
 Documents with equal sets are one class from the start, so copies cost one row each.  Within a bucket each class is
 paired with the bucket's smallest class only: a star, whose size grows with the bucket and not with its square.  What
-the stars leave apart is compared in a last step: where a bucket holds classes of different groups, those of the
-smaller group are held against the larger group as a whole, in blocks of bounded size.  So no link between classes of
-one bucket is lost, and no list of pairs is made for it.
+the stars leave apart is compared in a last step: a bucket that holds classes of different groups is cut into blocks of
+bounded size, and every two blocks are held against each other.  So no link between classes of one bucket is lost, and
+no list of pairs is made for it.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ SLOTS = 128
 #: Slots in a band.  With 32 bands of 4, a pair at similarity 0.8 shares a bucket but for one case in ten million.
 BAND_SLOTS = 4
 #: Sets on either side that are held against each other in one task.
-BLOCK = 256
+BLOCK = 1024
 _SLOT_BITS = np.uint64(64 - 7)
 #: For each slot, the order in which it looks for a filled one.
 _ORDER = np.argsort(mix64(np.arange(SLOTS * SLOTS, dtype=np.uint64)).reshape(SLOTS, SLOTS), axis=1)
@@ -189,33 +189,25 @@ def _across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, size
 
     Pairs with a bucket's centre are known already, so only buckets with a class outside the centre's group matter.
     """
-    rows = stored(_with_groups(buckets, groups).select("key", "class", "centre", "component"), "grouped-buckets")
-    sides = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    # Groups of a bucket by their classes in it; each is held against those before it.
-    mixed = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    sides = stored(sides.join(mixed, "key"), "bucket-sides")
-    left, right = sides.toDF("key", "component", "n"), sides.toDF("key", "target", "n_target")
-    smaller = (F.col("n") < F.col("n_target")) | (F.col("n") == F.col("n_target")) & (F.col("component") > F.col("target"))
-    meets = left.join(right, "key").where(smaller & (F.col("component") != F.col("target"))).select("key", "component", "target")
-    asked = stored(rows.join(meets, ["key", "component"]).select("class", "target").distinct(), "asked")
-
-    members = rows.select("class", F.col("component").alias("target")).distinct().join(asked.select("target").distinct(), "target", "left_semi")
-    blocks = lambda df, name: df.groupBy("target").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-    parts = stored(blocks(members, "n_blocks").join(blocks(asked, "n_asked"), "target"), "group-sizes")
-    part = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("long")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    nodes = members.select("class").union(asked.select("class")).distinct().withColumnRenamed("class", "id")
+    rows = stored(_with_groups(buckets, groups).select("key", "class", "component"), "grouped-buckets")
+    sides = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(class))").alias("members"))
+    # Bands often put the same classes together; one of such buckets is enough.
+    mixed = sides.where("x <> y").groupBy("members", "n").agg(F.min("key").alias("key"))
+    members = stored(rows.join(mixed.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key"), "mixed-buckets")
+    nodes = members.select(F.col("class").alias("id")).distinct()
     sets = stored(texts.join(nodes, "id", "left_semi").mapInArrow(partial(_sets, size=size), "id long, shingles binary"), "group-sets").withColumnRenamed("id", "class")
-    held = members.join(parts, "target").select("target", "class", part("n_blocks").alias("block"), every("n_asked").alias("asked")).join(sets, "class")
-    asking = asked.join(parts, "target").select("target", "class", every("n_blocks").alias("block"), part("n_asked").alias("asked")).join(sets, "class")
-    held = held.toDF(*held.columns)  # New column identities: both sides read the same tables.
-    keys = ["target", "block", "asked"]
-    found = asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(partial(_links_between, percent=percent), "a long, b long")
-    return stored(found, "group-links")
+    block, last = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("long"), F.col("blocks").cast("long") - 1
+    placed = members.withColumn("block", block)
+    columns = ["key", "x", "y", "class", "component", "shingles"]
+    asking = placed.withColumn("x", F.col("block")).withColumn("y", F.explode(F.sequence("block", last))).join(sets, "class").select(columns)
+    held = placed.withColumn("y", F.col("block")).withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), "block"))).join(sets, "class").select(columns)
+    held = held.toDF(*columns)  # New column identities: both sides read the same tables.
+    found = asking.groupBy("key", "x", "y").cogroup(held.groupBy("key", "x", "y")).applyInPandas(partial(_links_between, percent=percent), "a long, b long")
+    return stored(found.distinct(), "group-links")
 
 
 def _links_between(asking: pd.DataFrame, held: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of similar sets, one from either side."""
+    """Similar sets of different groups, one from either side; for each set, one of each other group is enough."""
     found = []
     if len(held):
         sets = [np.frombuffer(x, np.uint64) for x in held["shingles"]]
@@ -223,13 +215,15 @@ def _links_between(asking: pd.DataFrame, held: pd.DataFrame, percent: int) -> pd
         values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
-        for node, x in zip(asking["class"], asking["shingles"]):
+        groups, nodes = held["component"].to_numpy(), held["class"].to_numpy()
+        for node, group, x in zip(asking["class"], asking["component"], asking["shingles"]):
             x = np.frombuffer(x, np.uint64)
             first, last = np.searchsorted(values, x), np.searchsorted(values, x, "right")
             count = last - first
             hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
             shared = np.bincount(owner[hits], minlength=len(sets))
-            found += [(node, other) for other in held["class"][100 * shared >= percent * (sizes + len(x) - shared)]]
+            near = np.flatnonzero((100 * shared >= percent * (sizes + len(x) - shared)) & (groups != group))
+            found += [(node, int(nodes[near[k]])) for k in np.unique(groups[near], return_index=True)[1]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
