@@ -109,8 +109,8 @@ def patience_align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def stretches(known: np.ndarray, width: int, least: int) -> Iterator[int]:
-    """Starts of windows with ``least`` known words or more: the fullest of each group of overlapping ones."""
+def stretches(known: np.ndarray, width: int, least: int, length: int) -> Iterator[int]:
+    """Starts of windows with ``least`` known words or more: the fullest nearby, then on from a notice's length later."""
     total = np.concatenate([[0], np.cumsum(known), np.full(width, known.sum())])
     count = total[width : width + len(known)] - total[: len(known)]
     good = np.flatnonzero(count >= least)
@@ -119,7 +119,7 @@ def stretches(known: np.ndarray, width: int, least: int) -> Iterator[int]:
         end = int(np.searchsorted(good, good[at] + width))
         best = good[at + int(np.argmax(count[good[at:end]]))]
         yield int(best)
-        at = int(np.searchsorted(good, best + width))
+        at = max(at + 1, int(np.searchsorted(good, best + length)))
 
 
 class Notices:
@@ -139,7 +139,7 @@ class Notices:
             if known.sum() < least:
                 continue
             width = int(STRETCH * len(notice)) + 1
-            for start in stretches(known, width, least):
+            for start in stretches(known, width, least, len(notice)):
                 # Words before a notice that it also has can shift its window, so the stretch goes on for half a notice.
                 pairs = patience_align(hashes[start : start + width + len(notice) // 2 + 1].tolist(), notice.tolist())
                 if len(pairs) >= least:
