@@ -151,6 +151,8 @@ def _find(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
             for band in bands[counts >= passages.needed[item_of]].tolist():
                 pair, number = divmod(band, bands_each)
                 r, k = divmod(pair, len(passages.ids))
+                if found.get((r, k), (1,))[0] == 0:
+                    continue  # Bands overlap, and nothing is better than no edits.
                 step_k = int(passages.budget[k]) + 1
                 text = codes[offsets[r] : offsets[r + 1]]
                 hit = align(passages.codes[k], text, number * step_k - shift, 2 * step_k, int(passages.budget[k]))
