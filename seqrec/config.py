@@ -15,8 +15,8 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a shared file system folder.  Only when it
-    is unset (a local session, as in tests) is a fresh local folder created and
+    On a cluster this setting must name a shared file system folder.  A local
+    session, as in tests, may leave it unset; a fresh local folder is created then and
     set, so that ``DataFrame.checkpoint`` and written intermediate tables work.
     """
     sc = spark.sparkContext
@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         configured = tempfile.mkdtemp(prefix="seqrec-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()

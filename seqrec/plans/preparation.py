@@ -90,7 +90,7 @@ def item_metadata_ingest(spark: SparkSession, data_dir: str, feature_table: str
 
     Returns this run's records, read back from the table.
     """
-    stamp = float(int(time.time()))
+    stamp = time.time()  # With its fraction, so that two runs in one second stay apart.
     table = feature_table or feature_table_path(spark, "item_metadata")
     records = P.parse_item_titles(read_table(spark, data_dir, "movies")).select(
         "item_id", "title", "genres", "year", "cleaned_title", F.lit(stamp).alias("event_time")
@@ -156,8 +156,10 @@ def validation_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_dataset(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Count violations per check; the violating rows are written as a quarantine table."""
     out = quarantine or work_path(spark, "quarantine")
-    validation_violations(spark, data_dir).write.mode("errorifexists").partitionBy("check").parquet(out)
-    counts = spark.read.parquet(out).groupBy("check").agg(F.count(F.lit(1)).alias("violations"))
+    violations = validation_violations(spark, data_dir)
+    violations.write.mode("errorifexists").partitionBy("check").parquet(out)
+    # Without violations there is no file to take the schema from.
+    counts = spark.read.schema(violations.schema).parquet(out).groupBy("check").agg(F.count(F.lit(1)).alias("violations"))
     checks = spark.createDataFrame([(c,) for c in VALIDATION_CHECKS], "check string")
     return checks.join(counts, "check", "left").select("check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
 

@@ -22,7 +22,10 @@ def parse_requests(requests: DataFrame, default_top_k: int = DEFAULT_TOP_K) -> D
     """
     v = F.try_parse_json(F.trim(F.col("body")))
     parsed = requests.select("request_id", "received_at", "body", v.alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value; as the only element of a list, the body must be that value alone.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT") & alone, F.lit(False))
     uid_type = _type_of(F.col("_v"), "$.user_id")
     uid_text = F.try_variant_get("_v", "$.user_id", "string")
     uid_ok = (uid_type == "BIGINT") | ((uid_type == "STRING") & uid_text.rlike(r"^[0-9]+$") & uid_text.try_cast("bigint").isNotNull())
@@ -34,6 +37,7 @@ def parse_requests(requests: DataFrame, default_top_k: int = DEFAULT_TOP_K) -> D
     s_type = _type_of(F.col("_v"), "$.sequence")
     s_ok = s_type.isNull() | s_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>")
     seq = F.when(s_type.isNull(), F.lit(None).cast("array<bigint>")).otherwise(F.try_variant_get("_v", "$.sequence", "array<bigint>"))
+    s_ok = s_ok & ~F.coalesce(F.exists(seq, lambda x: x.isNull()), F.lit(False))
     reason = (
         F.when(~is_object, F.lit("not_a_json_object"))
         .when(~F.coalesce(uid_ok, F.lit(False)), F.lit("bad_user_id"))
