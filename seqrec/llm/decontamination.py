@@ -104,7 +104,12 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, budget: i
     """Fewest edits that turn ``passage`` into a part of ``text`` that starts on one of ``width`` diagonals from ``low``.
 
     Returns the edits and the part's bounds, or None beyond the budget.  Column ``d`` of a row is diagonal ``low + d``.
+    A part that equals the passage needs no table, and the table ends at the first row that is beyond the budget as a
+    whole, as costs never fall from row to row.
     """
+    for start in range(max(low, 0), min(low + width, len(text) - len(passage) + 1)):
+        if np.array_equal(text[start : start + len(passage)], passage):
+            return 0, start, start + len(passage)
     far = len(passage) + len(text) + 1
     steps = np.arange(width)
     cost = np.where((low + steps >= 0) & (low + steps <= len(text)), 0, far)
@@ -123,6 +128,8 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, budget: i
         cost, origin = run // width + steps, source[run % width]
         at_next = at + 1
         cost = np.where((at_next >= 0) & (at_next <= len(text)), cost, far)
+        if cost.min() > budget:
+            return None
     d = int(np.argmin(cost))
     if cost[d] > budget:
         return None

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,19 @@ def test_benchmark_passages_with_edits(spark):
     assert decontamination.drop_contaminated(docs, bench).columns == docs.columns
 
 
+def test_alignment_finds_the_fewest_edits():
+    rng = np.random.default_rng(3)
+    for _ in range(150):
+        passage, text = rng.integers(0, 3, 12), rng.integers(0, 3, rng.integers(0, 30))
+        row = [0] * (len(text) + 1)
+        for wanted in passage:
+            before, row = row, [row[0] + 1]
+            for k, c in enumerate(text):
+                row.append(min(before[k] + int(c != wanted), before[k + 1] + 1, row[k] + 1))
+        hit = decontamination.align(passage, text, -len(passage), len(passage) + len(text) + 1, 3)
+        assert (hit and hit[0]) == (min(row) if min(row) <= 3 else None)
+
+
 def test_mix_meets_targets(spark):
     cells = spark.createDataFrame([("a", "en", "x", 100.0), ("a", "de", "x", 300.0), ("b", "en", "x", 500.0), ("b", "de", "x", 100.0)], "source string, lang string, topic string, tokens double")
     target = lambda name, shares: spark.createDataFrame([*shares.items()], f"{name} string, share double")
