@@ -23,7 +23,8 @@ TOPIC_WORDS = {
     "accounts": r"(?i)\b(password|passwd|token|api_?key|secret)\b",
     "contact": r"[A-Za-z0-9._-]+@[A-Za-z0-9-]+\.[A-Za-z]",
 }
-#: Shares of the languages in the mix.  Those that aren't named share what is left as they do in the corpus.
+#: How the named languages share what the others leave.  Those that aren't named, and texts without one, keep their
+#: share of the corpus.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 #: Sources get shares in proportion to their tokens to this power, which lifts small sources.
 SOURCE_POWER = 0.7
@@ -58,7 +59,9 @@ def cell_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         errors = []
         for name in targets:
             share = F.col(f"{name}_share") / F.lit(first[name])
-            factor = share / F.sum("weight").over(Window.partitionBy(name))
+            total = F.sum("weight").over(Window.partitionBy(name))
+            # A value whose target is zero has no weight left to scale after the first pass.
+            factor = F.when(total > 0, share / total).otherwise(F.lit(1.0))
             now = now.withColumn(f"{name}_factor", factor).withColumn("weight", F.col("weight") * F.col(f"{name}_factor"))
             errors.append(F.max(F.abs(F.col(f"{name}_factor") - 1)))
         now = cut(now)
@@ -69,15 +72,15 @@ def cell_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def natural_shares(cells: DataFrame, name: str, power: float = 1.0, fixed: dict[str, float] | None = None) -> DataFrame:
-    """Target shares of a dimension: its tokens to a power, but ``fixed`` shares where given."""
+    """Target shares of a dimension: its tokens to a power.  Values in ``fixed`` divide their joint share as given there."""
     totals = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
     if not fixed:
         return totals.select(name, F.col("size").alias("share"))
-    given = F.create_map(*(F.lit(x) for pair in fixed.items() for x in pair))[F.col(name)]
+    given = F.when(F.col("size") > 0, F.create_map(*(F.lit(x) for pair in fixed.items() for x in pair))[F.col(name)])
     # All rows of a dimension meet here: its values, not documents.
-    rest = F.sum(F.when(given.isNull(), F.col("size"))).over(Window.partitionBy(F.lit(0)))
-    left = max(0.0, 1.0 - sum(fixed.values()))
-    return totals.select(name, F.coalesce(given, F.lit(left) * F.col("size") / rest).alias("share"))
+    whole = Window.partitionBy(F.lit(0))
+    joint = F.sum(F.when(given.isNotNull(), F.col("size"))).over(whole)
+    return totals.select(name, F.coalesce(given / F.sum(given).over(whole) * joint, F.col("size")).alias("share"))
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", topic: Column | None = None, token_share: float = TOKEN_SHARE, seed: int = 17) -> DataFrame:

@@ -106,6 +106,24 @@ def test_mix_meets_targets(spark):
     assert sum(r["probability"] * r["tokens"] for r in rates) == pytest.approx(500, rel=0.01)
 
 
+def test_mix_keeps_unnamed_languages_at_their_share(spark):
+    langs = ["en", "de", "fr", None, "pt"]
+    docs = spark.createDataFrame([(k, prose(k, 50), langs[k % 5], "web") for k in range(500)], "doc_id long, text string, lang string, source string")
+    rows = mixing.mixed_documents(docs).groupBy("lang").agg(F.sum(F.col("probability") * F.col("n_tokens")).alias("n"), F.sum(F.col("kept").cast("int")).alias("kept")).collect()
+    expected = {r["lang"]: r["n"] for r in rows}
+    total = sum(expected.values())
+    assert total == pytest.approx(500 * 50 * mixing.TOKEN_SHARE, rel=0.01)
+    assert expected["unknown"] >= 0.19 * total and expected["pt"] >= 0.19 * total
+    assert all(r["kept"] > 0 for r in rows)
+
+
+def test_mix_with_a_target_of_zero(spark):
+    cells = spark.createDataFrame([("a", "x", 100.0), ("b", "x", 300.0), ("b", "y", 50.0)], "source string, topic string, tokens double")
+    targets = {"source": spark.createDataFrame([("a", 0.0), ("b", 1.0)], "source string, share double"), "topic": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "topic string, share double")}
+    got = {(r["source"], r["topic"]): r["weight"] for r in mixing.cell_weights(cells, targets).collect()}
+    assert got == pytest.approx({("a", "x"): 0.0, ("b", "x"): 0.5, ("b", "y"): 0.5}, abs=0.002)
+
+
 def test_bit_model_is_a_distribution(spark, texts):
     out = language_model.language_model_scores(table(spark, texts), F.col("doc_id") % 7 == 2).collect()
     tokens = {k: (t or "").encode().lower().split() + [language_model.END] for k, t in enumerate(texts)} | {None: b"no id here".split() + [language_model.END]}
