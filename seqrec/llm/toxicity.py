@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from seqrec.config import ship_package
 from seqrec.llm.tables import corpus_table, stored
-from seqrec.llm.text import LATIN, Runs, letter_runs, slices
+from seqrec.llm.text import Runs, letter_runs, slices
 
 #: Labelled texts that the lexicon and the model are fitted on, about; chosen by a hash of their ids.
 FIT_TEXTS = 20_000
@@ -106,7 +106,8 @@ class Automaton:
                     queue.append(after)
                 row.append(numbers[after])
             rows[numbers[state]] = row
-        letters = np.zeros(LATIN, np.int32)
+        # The last class stands for all characters beyond the terms' own.
+        letters = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int32)
         for k, c in enumerate(alphabet):
             letters[ord(c)] = k + 1
         order = range(len(numbers))
@@ -114,7 +115,7 @@ class Automaton:
 
     def match(self, codes: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the words that begin with a term, of those one edit from a term, and of the ambiguous ones."""
-        kind = self.letters[np.where(codes < LATIN, codes, 0)]
+        kind = self.letters[np.minimum(codes, len(self.letters) - 1)]
         word, state, at = np.arange(len(runs.start)), np.full(len(runs.start), 3, np.int32), runs.start.copy()
         exact, near, unsure = [], [], []
         while len(word):

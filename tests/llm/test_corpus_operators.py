@@ -210,6 +210,15 @@ def test_toxicity_finds_misspelt_and_held_out_terms(spark):
     assert all(0 <= r["score"] < 0.5 for r in scores)
 
 
+def test_toxicity_in_other_scripts(spark):
+    # Made-up words that stand for toxic ones.
+    texts = [f"{prose(k, 40)} {['fine', 'бурмотун', 'fine', '😀😀蛇蛇怪'][k % 4]} {prose(k + 500, 40)}" for k in range(400)]
+    labelled = spark.createDataFrame([(t, k % 2) for k, t in enumerate(texts)], "text string, toxic int")
+    model = toxicity.fit_toxicity(labelled)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(table(spark, ["ein бурмотун hier", "a 😀😀蛇蛇怪 b", "ein добряк hier"]), model).collect()}
+    assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.5
+
+
 OPERATORS = {
     "near_duplicates": near_duplicates.near_duplicate_groups,
     "mixing": mixing.mixed_documents,
