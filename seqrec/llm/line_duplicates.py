@@ -90,11 +90,17 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the wanted lines of each document."""
+    """The texts of the wanted lines of each document, as far as it has them."""
     for batch in batches:
-        rows = [(line, text.split("\n")[number]) for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()) for number, line in ((w["line_no"], w["line"]) for w in wanted)]
+        rows = []
+        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+            lines = (text or "").split("\n")
+            rows += [(w["line"], lines[w["line_no"]]) for w in wanted if w["line_no"] < len(lines)]
         line, text = [*zip(*rows)] or [()] * 2
-        yield pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(text, pa.string())], ["line", "line_text"])
+        found = pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(text, pa.string())], ["line", "line_text"])
+        # Another text with the same id can have another line at that place.
+        _, _, runs, hashes = lines_of(found.column("line_text"))
+        yield found.take(pa.array(runs.row[hashes.view(np.int64) == found.column("line").to_numpy()[runs.row]]))
 
 
 def within_edits(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:

@@ -168,6 +168,14 @@ def test_duplicate_lines(spark):
     assert got[2]["n_lines"] == 2
 
 
+def test_duplicate_lines_of_texts_that_share_an_id(spark):
+    line = "a line of text that is long enough to match"
+    other = "nothing like it stands at this place of the text"
+    rows = [(1, f"x\n{line}"), (1, f"y\n{other}\nz"), (1, "short"), (1, None), (2, line.replace("long", "lung"))]
+    got = {r["doc_id"]: r for r in line_duplicates.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1]["n_links"], got[2]["n_links"], got[2]["duplicates"]) == (1, 1, [0])
+
+
 def test_secrets_in_nested_layers():
     inner = base64.b64encode(gzip.compress(b"the token: 0123456789abcdef0123")).decode()
     plain = "password = abcdefghijklmnop"
