@@ -214,7 +214,25 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return benchmark_passages(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "benchmark"))
 
 
+def _without_passages(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        clean = np.ones(batch.num_rows, bool)
+        numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text")], ["id", "text"])
+        for found in _find(iter([numbered]), shared):
+            clean[found.column("id").to_numpy()] = False
+        yield batch.filter(pa.array(clean))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage; the columns stay as they are."""
-    found = benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """The documents that hold no benchmark passage; the columns stay as they are.
+
+    Each row is judged by its own text, whatever its id is.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    kept = docs
+    for ids, passages in _blocks(benchmark.select(F.col("item_id").cast("long"), "text")):
+        index = Passages.index(ids, passages, EDITS_PER_100)
+        if index:
+            kept = kept.mapInArrow(partial(_without_passages, shared=spark.sparkContext.broadcast(index)), docs.schema)
+    return kept

@@ -318,7 +318,16 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def _without_toxic(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield part.filter(pa.array(model.value.score(part.column("text")) < 0.5))
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with a score under one half; the columns stay as they are."""
-    toxic = toxicity_scores(docs, fit_toxicity(labelled_texts(docs, labels))).where("score >= 0.5").select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["_toxic"]), "left_anti")
+    """The documents with a score under one half; the columns stay as they are.
+
+    Each row is judged by its own text, whatever its id is.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_texts(docs, labels)))
+    return docs.mapInArrow(partial(_without_toxic, model=model), docs.schema)

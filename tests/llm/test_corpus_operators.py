@@ -227,6 +227,19 @@ def test_toxicity_in_other_scripts(spark):
     assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.5
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    # "grumble" stands for a toxic word.
+    texts = [f"{prose(k, 40)} {['fine', 'grumble'][k % 2]} {prose(k + 500, 40)}" for k in range(400)]
+    passage, clean = prose(7001, 40), prose(7002, 60)
+    odd = [(None, clean), (None, texts[1]), (None, passage), (0, clean), (0, texts[1]), (0, passage), (None, None)]
+    docs = spark.createDataFrame([*((k + 1, t) for k, t in enumerate(texts)), *odd], "doc_id long, text string")
+    labels = spark.createDataFrame([(k + 1, k % 2) for k in range(400)], "doc_id long, toxic int")
+    left = lambda df: Counter((r["doc_id"], r["text"]) for r in df.where("doc_id IS NULL OR doc_id = 0").collect())
+    assert left(toxicity.drop_toxic(docs, labels)) == Counter(r for r in odd if r[1] != texts[1])
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert left(decontamination.drop_contaminated(docs, benchmark)) == Counter(r for r in odd if r[1] != passage)
+
+
 OPERATORS = {
     "near_duplicates": near_duplicates.near_duplicate_groups,
     "mixing": mixing.mixed_documents,
