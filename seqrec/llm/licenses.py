@@ -4,6 +4,9 @@ A stretch of a text and a notice are aligned on the words that occur once in eit
 run in the same order is kept, and the gaps between them are aligned in the same way.  The share of the notice's words
 that are aligned is its coverage.  Stretches worth aligning are found first: those with enough words of the notice in
 a window somewhat longer than the notice, which every stretch with the wanted coverage has.
+
+Notices of different licenses often differ in a word or two: a name, a version, a condition.  These words stand in
+braces, and a text has the notice only if it has them as they are, with nothing in between.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,45 +25,72 @@ from seqrec.config import ship_package
 from seqrec.llm.tables import corpus_table
 from seqrec.llm.text import letter_runs, prefix_hashes, slices, substring_hashes
 
-#: Public license notices by SPDX identifier, as they stand in files and on pages.
+#: Public license notices by SPDX identifier, as they stand in files and on pages; their full texts are in files.
 NOTICES = {
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "documentation files (the \"Software\"), {to deal in the Software without restriction}, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at",
     ],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-3.0-or-later": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
-    ],
+    "BSD-2-Clause": ["Released under the {BSD 2-Clause License}."],
+    "BSD-3-Clause": ["Released under the {BSD 3-Clause License}."],
     "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the {ISC License}.",
+        "Permission to use, copy, modify, and/or distribute this software {for any purpose with or without fee} is hereby "
+        "granted, {provided that the above copyright notice} and this permission notice appear in all copies.",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "MPL-1.1": ["The contents of this file are subject to the {Mozilla Public License Version 1.1}"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."],
+    "AGPL-3.0": ["{GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007}"],
 }
+for _id, _name, _versions in [("GPL", "General", "1 2 3"), ("LGPL", "Lesser General", "2.1 3"), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")]:
+    for _version in _versions.split():
+        _spdx = f"{_id}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES[f"{_spdx}-only"] = [
+            f"This work is licensed under the {{GNU {_name} Public License, version {_version}}}.",
+            f"you can redistribute it and/or modify it under the terms of the {{GNU {_name} Public License version {_version} as published}} by the Free Software Foundation",
+        ]
+        NOTICES[f"{_spdx}-or-later"] = [
+            f"This work is licensed under the {{GNU {_name} Public License, version {_version} or later}}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {_name} Public "
+            f"License}} as published by the Free Software Foundation, {{either version {_version} of the License}}, or (at your option) "
+            "{any later version}.",
+        ]
+for _id, _name in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _long = _name if _version == "4.0" else _name.replace("NoDerivatives", "NoDerivs")
+        NOTICES[f"CC-{_id}-{_version}"] = [
+            f"Licensed under {{CC {_id} {_version}}}.",
+            f"This work is licensed under a {{Creative Commons {_long} {_version}}} International License.",
+        ]
 #: Share of a notice's words that must be aligned.
 COVERAGE = 0.8
 #: Length of the window for a notice, in notice lengths.
 STRETCH = 1.5
 
 
+def known_notices() -> dict[str, list[str]]:
+    """The notices and the full license texts.  A full GNU text doesn't say whether later versions may be chosen."""
+    found = {name: [*texts] for name, texts in NOTICES.items()}
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        found.setdefault(path.stem, []).append(path.read_text("utf-8"))
+    return found
+
+
 def word_ids(column: pa.Array) -> tuple[np.ndarray, object, np.ndarray]:
     """A hash of each word (letters and digits, lower case), the words' places, and each row's offset in characters."""
     codes, offsets, runs = letter_runs(column)
@@ -123,17 +154,34 @@ def stretches(known: np.ndarray, width: int, least: int, length: int) -> Iterato
 
 
 class Notices:
-    """The notices as word hashes."""
+    """The notices as word hashes, with the bounds of the parts in braces."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.names = [name for name, texts in notices.items() for _ in texts]
-        hashes, runs, _ = word_ids(pa.array([t for texts in notices.values() for t in texts], pa.string()))
-        self.words = [hashes[a:b] for a, b in zip(runs.offsets[:-1], runs.offsets[1:])]
-
-    def find(self, hashes: np.ndarray, coverage: float) -> list[tuple[str, float, int, int]]:
+        self.words, self.parts = [], []
+        for text in (t for texts in notices.values() for t in texts):
+            hashes, runs, _ = word_ids(pa.array([text], pa.string()))
+            edges = np.searchsorted(runs.start, [k for k, c in enumerate(text) if c in "{}"])
+            self.words.append(hashes)
+            self.parts.append(edges.reshape(-1, 2).tolist())
+        wanted = [np.concatenate([np.zeros(0, np.uint64), *(w[a:b] for a, b in p)]) for w, p in zip(self.words, self.parts)]
+        self.marks = np.unique(np.concatenate(wanted))
+        self.needed = [np.unique(np.searchsorted(self.marks, w)) for w in wanted]
+
+    def possible(self, hashes: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+        """For each of ``n`` texts and each notice, whether the text has all the words in braces."""
+        has = np.zeros((n, len(self.marks)), bool)
+        if len(self.marks):
+            at = np.minimum(np.searchsorted(self.marks, hashes), len(self.marks) - 1)
+            hit = self.marks[at] == hashes
+            has[row[hit], at[hit]] = True
+        return np.column_stack([has[:, k].all(axis=1) for k in self.needed])
+
+    def find(self, hashes: np.ndarray, coverage: float, which: list[int]) -> list[tuple[str, float, int, int]]:
         """Name, coverage and bounds in words of the notices in one text; of overlapping ones, that with most words."""
         found = []
-        for name, notice in zip(self.names, self.words):
+        for k in which:
+            name, notice = self.names[k], self.words[k]
             least = int(np.ceil(coverage * len(notice)))
             known = np.isin(hashes, notice)
             if known.sum() < least:
@@ -142,7 +190,9 @@ class Notices:
             for start in stretches(known, width, least, len(notice)):
                 # Words before a notice that it also has can shift its window, so the stretch goes on for half a notice.
                 pairs = patience_align(hashes[start : start + width + len(notice) // 2 + 1].tolist(), notice.tolist())
-                if len(pairs) >= least:
+                place = {j: i for i, j in pairs}
+                whole = all(place.get(j, -1) == place.get(a, -2) + j - a for a, b in self.parts[k] for j in range(a, b))
+                if len(pairs) >= least and whole:
                     found.append((len(pairs), name, len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0] + 1))
         kept: list[tuple[str, float, int, int]] = []
         for _, name, share, a, b in sorted(found, key=lambda x: (-x[0], x[3], -x[2], x[1])):
@@ -151,27 +201,27 @@ class Notices:
         return sorted(kept, key=lambda x: x[2])
 
 
-def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", notices: dict[str, list[str]] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", notices: dict[str, list[str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """One row for each license notice in a text: the id column, ``license``, ``coverage``, ``start`` and ``end``.
 
+    ``notices`` are those of ``known_notices`` if not given.  Words in braces must stand in a text as they are.
     The bounds are in characters, end exclusive.  Null and empty texts have no notice.  Repeated rows are scanned
     each; null ids stay null.  An empty table gives an empty result.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    wanted = known_notices() if notices is None else notices
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Notices(notices)
-        every = np.unique(np.concatenate(known.words))
-        fewest = min(int(np.ceil(coverage * len(w))) for w in known.words)
+        known = Notices(wanted)
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, runs, offsets = word_ids(part.column("text"))
-                ours = np.concatenate([[0], np.cumsum(every[np.minimum(np.searchsorted(every, hashes), len(every) - 1)] == hashes)])
+                possible = known.possible(hashes, runs.row, part.num_rows)
                 rows = []
-                for k in np.flatnonzero(ours[runs.offsets[1:]] - ours[runs.offsets[:-1]] >= fewest).tolist():
+                for k in np.flatnonzero(possible.any(axis=1)).tolist():
                     first = runs.offsets[k]
-                    for name, share, a, b in known.find(hashes[first : runs.offsets[k + 1]], coverage):
+                    for name, share, a, b in known.find(hashes[first : runs.offsets[k + 1]], coverage, np.flatnonzero(possible[k]).tolist()):
                         rows.append((k, name, share, runs.start[first + a] - offsets[k], runs.end[first + b - 1] - offsets[k]))
                 row, *columns = [*zip(*rows)] or [()] * 5
                 types = (pa.string(), pa.float64(), pa.int64(), pa.int64())

@@ -191,6 +191,27 @@ def test_license_notices(spark):
     assert sorted(got) == [(0, "MIT"), (4, "Apache-2.0"), (4, "Apache-2.0")]
 
 
+def test_notices_that_differ_in_a_word(spark):
+    full = {k: licenses.known_notices()[k][-1].replace("{", "").replace("}", "") for k in ("BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "GPL-2.0", "LGPL-2.1", "MIT")}
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "Released under the BSD License.": [],
+        "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        f"This program is free software; {gnu.format('General', 2)}": ["GPL-2.0-or-later"],
+        f"This library is free software; {gnu.format('Lesser General', 2.1)}": ["LGPL-2.1-or-later"],
+        f"This program is free software: {gnu.format('Affero General', 3)}": ["AGPL-3.0-or-later"],
+    } | {f"{prose(k, 20)}\n{text}\n{prose(k + 50, 20)}": [name] for k, (name, text) in enumerate(full.items())}
+    got = {k: [] for k in range(len(expected))}
+    for r in licenses.find_licenses(table(spark, [*expected]).where("doc_id IS NOT NULL")).collect():
+        got[r["doc_id"]].append(r["license"])
+    assert [*got.values()] == [*expected.values()]
+
+
 def test_repeated_words_and_rules(spark, texts):
     odd = [*texts, "a b c a b c a b", "of " * 60, "x\nx\ny\n \n"]
     got = {r["doc_id"]: r for r in quality.judged_documents(table(spark, odd)).collect()}
