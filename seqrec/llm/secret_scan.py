@@ -2,7 +2,8 @@
 
 Every text is searched for assignments of secrets, access keys and long hexadecimal values.  Then each part of it that
 looks encoded (URL escapes, Unicode escapes, base64, and compressed data inside them) is decoded and searched in the
-same way, and so on until nothing new can be unwrapped.  A layer that was seen before is not opened again, so texts
+same way, and so on until nothing new can be unwrapped.  The text around decoded parts is searched again with them in
+place, as a secret and its name can be encoded apart.  A layer that was seen before is not opened again, so texts
 that decode to themselves end.  Each character of a layer knows the part of the original text that it comes from, and
 findings are reported there.
 """
@@ -12,11 +13,12 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,9 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ESCAPED = re.compile(r"[^\s\"'<>]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})[^\s\"'<>]*")
 _ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Most bytes that one compressed part may unpack to; beyond it, the part is searched up to there.
-MAX_UNPACKED = 64 << 20
+#: Compressed parts are searched in chunks of about so many bytes, which end at white space and overlap.
+CHUNK = 8 << 20
+OVERLAP = 1 << 12
 
 
 @dataclass
@@ -51,6 +54,8 @@ class Layer:
     start: np.ndarray
     end: np.ndarray
     depth: int
+    #: Hashes of the encoded parts that were decoded in place on the way here.
+    opened: frozenset[int] = field(default_factory=frozenset)
 
 
 def matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -87,33 +92,82 @@ def unescape(text: str) -> tuple[bytes, list[int], list[int]]:
     return bytes(out), start, end
 
 
-def unpack(data: bytes) -> bytes | None:
-    """Decompressed gzip, zlib or bzip2 data, as far as it is whole; None for other data."""
-    try:
+def unpack(data: bytes) -> Iterator[bytes]:
+    """Decompressed gzip, zlib or bzip2 data in pieces, as far as it is whole; nothing for other data."""
+    while data:
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, MAX_UNPACKED) or None
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MAX_UNPACKED) or None
-    except (zlib.error, OSError, EOFError):
-        return None
-    return None
+            stream = zlib.decompressobj(47)
+        elif data[:3] == b"BZh":
+            stream = bz2.BZ2Decompressor()
+        else:
+            return
+        try:
+            while not stream.eof:
+                piece = stream.decompress(data, CHUNK)
+                data = getattr(stream, "unconsumed_tail", b"")
+                if not piece:
+                    break
+                yield piece
+        except (zlib.error, OSError, EOFError):
+            return
+        data = stream.unused_data
+
+
+def last_space(data: bytes, end: int) -> int:
+    """The place of the last white space before ``end``, or -1."""
+    return max(data.rfind(c, 0, end) for c in (b" ", b"\n", b"\t", b"\r"))
+
+
+def chunks(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Join pieces to chunks that cut no word, each starting somewhat before the end of the one before."""
+    held, most = b"", CHUNK
+    for piece in pieces:
+        held += piece
+        if len(held) <= most:
+            continue
+        end = last_space(held, len(held))
+        if end > OVERLAP:
+            yield held[:end]
+            held = held[max(0, last_space(held, end - OVERLAP)) :]
+        most = len(held) + CHUNK
+    if held:
+        yield held
 
 
-def readable(data: bytes) -> str | None:
+def readable(data: bytes, whole: bool = True) -> str | None:
+    """The text of the data; if they aren't ``whole``, they may end within a character."""
     try:
-        text = data.decode("utf-8")
+        text = codecs.getincrementaldecoder("utf-8")().decode(data, whole)
     except UnicodeDecodeError:
         return None
     return text if text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def decoded_parts(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Every part of a layer that can be decoded, with the characters of the layer that its own come from."""
-    found = []
+#: Text, and the characters of the layer around it that its own come from.
+Decoded = tuple[str, np.ndarray, np.ndarray]
+
+
+def decoded(data: bytes, start: np.ndarray, end: np.ndarray) -> Iterator[Decoded]:
+    """The text of decoded data, or the chunks of what they unpack to."""
+    packed = False
+    for chunk in chunks(unpack(data)):
+        packed = True
+        inner = readable(chunk, whole=False)
+        if inner:
+            yield inner, np.broadcast_to(start[0], len(inner)), np.broadcast_to(end[-1], len(inner))
+    inner = None if packed else readable(data)
+    if inner:
+        # A character of several bytes comes from all that its bytes come from.
+        first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        yield inner, start[first], end[np.append(first[1:], len(data)) - 1]
+
+
+def encoded_parts(text: str) -> Iterator[tuple[bool, int, int, Iterator[Decoded]]]:
+    """Every part of a layer that looks encoded: whether by escapes, its bounds, and what it decodes to."""
     if "%" in text or "\\" in text:
         for m in _ESCAPED.finditer(text):
             data, start, end = unescape(m[0])
-            found.append((data, np.array(start) + m.start(), np.array(end) + m.start()))
+            yield True, m.start(), m.end(), decoded(data, np.array(start) + m.start(), np.array(end) + m.start())
     for m in _BASE64.finditer(text):
         body = m[0].rstrip("=")
         body = body[: len(body) - (len(body) % 4 == 1)]
@@ -121,20 +175,23 @@ def decoded_parts(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
             data = base64.b64decode(body.translate(_URL_SAFE) + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        if readable(data) is None and unpack(data) is None:
-            continue
         place = np.arange(len(data))
-        found.append((data, place * 8 // 6 + m.start(), np.minimum(-(-(place + 1) * 8 // 6), len(body)) + m.start()))
-    for data, start, end in found:
-        unpacked = unpack(data)
-        if unpacked is not None:
-            start, end = (np.full(len(unpacked), x) for x in (start[0], end[-1]))
-            data = unpacked
-        inner = readable(data)
-        if inner:
-            # A character of several bytes comes from all that its bytes come from.
-            first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-            yield inner, start[first], end[np.append(first[1:], len(data)) - 1]
+        yield False, m.start(), m.end(), decoded(data, place * 8 // 6 + m.start(), np.minimum(-(-(place + 1) * 8 // 6), len(body)) + m.start())
+
+
+def in_place(text: str, parts: list[tuple[int, int, list[Decoded]]]) -> Decoded:
+    """The text with decoded parts instead of the encoded ones."""
+    out, at = [], 0
+    for a, b, inner in [*parts, (len(text), len(text), [])]:
+        out.append((text[at:a], np.arange(at, a), np.arange(at, a) + 1))
+        for k, (piece, start, end) in enumerate(inner):
+            if k:
+                # What lies between the first and the last chunk doesn't touch the text around.
+                out.append(("\n", start[:1], end[:1]))
+            out.append((piece, start, np.append(end[:-1], b) if k == len(inner) - 1 else end))
+        at = b
+    texts, starts, ends = zip(*out)
+    return "".join(texts), np.concatenate(starts), np.concatenate(ends)
 
 
 _URL_SAFE = str.maketrans("-_", "+/")
@@ -146,18 +203,42 @@ def secrets_in(text: str) -> list[tuple[str, int, int, int]]:
     Findings of deeper layers that cover the same place as one of the same kind before are the same finding.
     """
     found: dict[tuple[str, int, int], int] = {(kind, a, b): 0 for kind, a, b in matches(text)}
-    seen, work = {text}, deque([Layer(text, np.zeros(0), np.zeros(0), 0)])
+    seen, work = {hash(text)}, deque([Layer(text, np.zeros(0), np.zeros(0), 0)])
+
+    def search(outer: Layer, part: Decoded, opened: frozenset[int]) -> Layer | None:
+        inner, start, end = part
+        if hash(inner) in seen:
+            return None
+        seen.add(hash(inner))
+        if outer.depth:
+            start, end = outer.start[start], outer.end[end - 1]
+        for kind, a, b in matches(inner):
+            key = (kind, int(start[a]), int(end[b - 1]))
+            found[key] = min(found.get(key, outer.depth + 1), outer.depth + 1)
+        return Layer(inner, start, end, outer.depth + 1, opened)
+
+    def unwrap(layer: Layer) -> None:
+        put_back: dict[bool, list[tuple[int, int, list[Decoded]]]] = {True: [], False: []}
+        for escaped, a, b, parts in encoded_parts(layer.text):
+            edges: list[Decoded] = []
+            for part in parts:
+                inner = search(layer, part, layer.opened)
+                if inner and edges:
+                    unwrap(inner)  # Further chunks of compressed data don't wait, as there can be many.
+                elif inner:
+                    work.append(inner)
+                edges = [*edges[:1], part]
+            # A text that holds itself would grow forever if its parts were put back again.
+            if edges and hash(layer.text[a:b]) not in layer.opened:
+                put_back[escaped].append((a, b, edges))
+        for parts in filter(None, put_back.values()):
+            opened = layer.opened | {hash(layer.text[a:b]) for a, b, _ in parts}
+            inner = search(layer, in_place(layer.text, parts), opened)
+            if inner:
+                work.append(inner)
+
     while work:
-        layer = work.popleft()
-        for inner, start, end in decoded_parts(layer.text):
-            if inner in seen:
-                continue
-            seen.add(inner)
-            if layer.depth:
-                start, end = layer.start[start], layer.end[end - 1]
-            for kind, a, b in matches(inner):
-                found.setdefault((kind, int(start[a]), int(end[b - 1])), layer.depth + 1)
-            work.append(Layer(inner, start, end, layer.depth + 1))
+        unwrap(work.popleft())
     order = list(KINDS)
     return sorted(((*k, depth) for k, depth in found.items()), key=lambda x: (x[1], order.index(x[0]), x[2]))
 

@@ -185,6 +185,21 @@ def test_secrets_in_nested_layers():
     assert secret_scan.secrets_in("secret: short") == [] == secret_scan.secrets_in("")
 
 
+def test_secrets_that_are_encoded_in_part():
+    # Made-up secrets.
+    value = r'''{"password": "abcd\u002defgh\u002dijkl"}'''
+    assert secret_scan.secrets_in(value) == [("assign", 2, len(value) - 2, 1)]
+    name = "p%61ssword : abcdefghijklmnop"
+    assert secret_scan.secrets_in(name) == [("assign", 0, len(name), 1)]
+    both = f"p%61ssword : {base64.b64encode(b'abcd-efgh-ijkl-m').decode()}"
+    assert ("assign", 0, len(both), 1) in secret_scan.secrets_in(both)
+
+
+def test_secrets_at_the_end_of_large_compressed_data():
+    packed = base64.b64encode(zlib.compress(("é " * 23_000_000 + "token: abcdefghijklmnop").encode())).decode()
+    assert [(k, d) for k, *_, d in secret_scan.secrets_in(packed)] == [("assign", 1)]
+
+
 def test_license_notices(spark):
     docs = table(spark, [f"{prose(1, 30)} the Released under the MIT License. {prose(2, 5)}", prose(3, 90), None, "", "Licensed under the Apache License, Version 2.0. " * 2])
     got = [(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect()]
