@@ -27,6 +27,8 @@ from seqrec.llm.text import Runs, WordMemo, lists, prefix_hashes, slices, substr
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
+#: Texts of about this size are encoded at once; their places and ids take some hundred bytes for each byte of text.
+SLICE_BYTES = 1 << 20
 #: Added to a model, it turns the model's own normalisation off: no map, no space before the text, no trimming.
 _PLAIN_TEXT = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -97,16 +99,19 @@ def _encoder(model: bytes) -> PieceEncoder:
 def _encode(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(model.value)
     for batch in batches:
-        for rows in slices(batch, "text"):
+        for rows in slices(batch, "text", SLICE_BYTES):
             ids, starts, ends, counts = encoder.encode(rows.column("text"))
             columns = [lists(pa.array(x.astype(np.int32)), counts) for x in (ids, starts, ends)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "ids", "starts", "ends"])
 
 
-def _broadcast_model(spark: SparkSession, model_file: str):
-    ship_package(spark)
+def _map_encoded(docs: DataFrame, model_file: str, id_column: str, text_column: str, function, schema: str) -> DataFrame:
+    """Run a function of (text batches, model) over all rows' ids and texts."""
+    ship_package(docs.sparkSession)
     with open(model_file, "rb") as f:
-        return spark.sparkContext.broadcast(f.read())
+        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(partial(function, model=model), schema)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -115,15 +120,13 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
     Begin and end ids are not among them.  Null and empty texts have empty lists.  Repeated rows and rows without an id
     stay as they are, an empty table gives no rows, and other columns are left out.
     """
-    model = _broadcast_model(docs.sparkSession, model_file)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(partial(_encode, model=model), "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+    return _map_encoded(docs, model_file, id_column, text_column, _encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
 
 
 def _digest(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     processor = _encoder(model.value).processor
     begin, end = np.array([processor.bos_id()], "<u4"), np.array([processor.eos_id()], "<u4")
-    for batch in batches:
+    for batch in _encode(batches, model):
         ids = batch.column("ids")
         flat, offsets = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
         covered = np.append(0, np.cumsum(batch.column("ends").values.to_numpy().astype(np.int64) - batch.column("starts").values.to_numpy()))
@@ -144,6 +147,5 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     ``covered_bytes`` is the number of source bytes that the pieces' spans cover, all of them if nothing was trimmed.
     """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    encoded = encode_pieces(corpus_table(spark, data_dir, "documents"), model_file)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, covered_bytes long"
-    return encoded.mapInArrow(partial(_digest, model=_broadcast_model(spark, model_file)), schema)
+    return _map_encoded(corpus_table(spark, data_dir, "documents"), model_file, "doc_id", "text", _digest, schema)
