@@ -1,284 +1,134 @@
 """Exact retrieval over a catalogue: target ranks and top-k lists.
 
-Two physical strategies share the NumPy kernels of ``seqrec.operators.scoring``:
-
-* **broadcast** -- when the catalogue's vectors are proven small (item count x
-  dimension x 8 bytes at most ``spark.seqrec.catalogueBroadcastBytes``, default
-  256 MiB), they are broadcast once and every user partition is scored in place
-  with ``mapInPandas``; users are never shuffled.
-* **blocked** -- otherwise users are hashed into user blocks and items into item
-  blocks; each user row is replicated to every item block and each item row to
-  every user block, and ``cogroup`` hands one (user block, item block) pair to
-  each task, so no task holds more than one block of each side.  Partial results
-  (counts, or the best k per block) are merged per user afterwards.
-
-Users x items pairs are never materialised as rows.
+The catalogue goes to the tasks in blocks of bounded size, and users stay where they are: each task scores its own
+users against one block at a time with ``mapInPandas`` and sends on a count or a short list per user, which are then
+merged.  Users x items pairs are never made as rows, and neither side is copied through a shuffle.  A catalogue of one
+block needs no merge.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqrec.config import checkpoint_root, ship_package
+from seqrec.operators.scoring import count_better, row_scores, stack, top_k
 
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-ITEMS_PER_BLOCK = 100_000
-USERS_PER_BLOCK = 4096
-
+#: Size of one block's vectors as doubles.
+BLOCK_BYTES = 128 << 20
+LIST_SCHEMA = "user_id long, rank int, item_id long, score double"
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.seqrec.catalogueBroadcastBytes", str(DEFAULT_BROADCAST_BYTES)))
 
-
-def _collect_catalogue(catalogue: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
+def collect_catalogue(catalogue: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their vectors, of a catalogue or one block of it."""
     table = catalogue.select("item_id", "vec").toArrow()
     ids = table.column("item_id").to_numpy()
-    flat = table.column("vec").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    vecs = flat.astype(np.float64).reshape(len(ids), dim)
+    vecs = table.column("vec").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), dim)
     order = np.argsort(ids, kind="stable")
     return ids[order].astype(np.int64), vecs[order]
 
 
-def _use_broadcast(spark: SparkSession, n_items: int, dim: int) -> bool:
-    return n_items * dim * 8 <= _broadcast_limit(spark)
-
-
-def _block_counts(queries: DataFrame, n_items: int) -> tuple[DataFrame, int, int]:
-    checkpoint_root(queries.sparkSession)
-    queries = queries.checkpoint(eager=True)
-    n_users = queries.count()
-    nb = max(1, math.ceil(n_items / ITEMS_PER_BLOCK))
-    nu = max(1, math.ceil(n_users / USERS_PER_BLOCK))
-    return queries, nu, nb
-
-
-def _blocked(queries: DataFrame, catalogue: DataFrame, nu: int, nb: int):
-    q = queries.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(nu))).withColumn(
-        "_ib", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
-    )
-    c = catalogue.select("item_id", "vec").withColumn("_ib", F.pmod(F.xxhash64("item_id"), F.lit(nb))).withColumn(
-        "_ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1)))
-    )
-    return q.groupBy("_ub", "_ib").cogroup(c.groupBy("_ub", "_ib"))
-
+def _over_blocks(queries: DataFrame, catalogue: DataFrame, dim: int, block_bytes: int, score: Callable, schema: str, seen: DataFrame | None = None):
+    """``score(users, ids, vectors)`` of all users against each block, and the number of blocks.
 
-def _items_of(pdf: pd.DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    from seqrec.operators.scoring import stack
-
-    if len(pdf) == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, dim))
-    pdf = pdf.sort_values("item_id")
-    return pdf["item_id"].to_numpy(dtype=np.int64), stack(list(pdf["vec"]), dim)
-
-
-def _rank_batch(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray, dim: int) -> pd.DataFrame:
-    from seqrec.operators.scoring import count_better, row_scores, stack
-
-    n = len(pdf)
-    uvec = stack(list(pdf["uvec"]), dim)
-    has_t = pdf["tvec"].notna().to_numpy()
-    tvec = np.zeros((n, dim))
-    if has_t.any():
-        tvec[has_t] = stack([x for x, h in zip(pdf["tvec"], has_t) if h], dim)
-    tscore = np.where(has_t, row_scores(uvec, tvec) if n else np.zeros(0), np.nan)
-    tid = pdf["target_item_id"].to_numpy(dtype=np.int64)
-    better = count_better(pdf["user_id"].to_numpy(), uvec, tid, tscore, list(pdf["seen_items"]), ids, vecs)
-    return pd.DataFrame({"user_id": pdf["user_id"].to_numpy(dtype=np.int64), "better": better, "target_score": tscore})
+    ``seen`` (user_id, item_id) gives each user the block's items among them as a list ``exclude``, which is thus never
+    longer than a block.
+    """
+    context = queries.sparkSession.sparkContext
+    ship_package(queries.sparkSession)
+    blocks = max(1, math.ceil(catalogue.count() * dim * 8 / block_bytes))
+    if blocks > 1:
+        checkpoint_root(queries.sparkSession)
+        queries, catalogue = queries.checkpoint(), catalogue.select("item_id", "vec").checkpoint()
+    number = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    results = []
+    for block in range(blocks):
+        items = catalogue.where(number == block) if blocks > 1 else catalogue
+        shared, users = context.broadcast(collect_catalogue(items, dim)), queries
+        if seen is not None:
+            pairs = seen.where(number == block) if blocks > 1 else seen
+            lists = pairs.join(items.select("item_id"), "item_id", "left_semi").groupBy("user_id").agg(F.collect_set("item_id").alias("exclude"))
+            users = queries.join(lists, "user_id", "left")
+
+        def per_partition(batches, shared=shared):
+            for users in batches:
+                yield score(users, *shared.value)
+
+        results.append(users.mapInPandas(per_partition, schema))
+    return reduce(DataFrame.unionByName, results), blocks
 
 
 def target_ranks(
-    queries: DataFrame, catalogue: DataFrame, dim: int = 50, max_rank: int = 2500, miss_rank: int = 2501
+    queries: DataFrame, catalogue: DataFrame, dim: int = 50, max_rank: int = 2500, miss_rank: int = 2501, keep: Sequence[str] = (), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """1-based rank of each query's target among catalogue items not in ``seen_items``.
 
-    ``queries``: (user_id, uvec array<double>, target_item_id, seen_items array<long>).
-    rank = 1 + number of unseen items with a higher score, or an equal score and a
-    lower item id.  ``miss_rank`` is given when the target is seen, has no vector, or
-    its rank exceeds min(max_rank, catalogue size).
+    ``queries``: (user_id, uvec array<double>, target_item_id, seen_items array<long>) with unique ``user_id``, and the
+    double columns of ``keep``.  rank = 1 + number of unseen items with a higher score, or an equal score and a lower
+    item id.  ``miss_rank`` is given when the target is seen, has no vector, or its rank exceeds
+    min(max_rank, catalogue size).
 
-    Returns (user_id, target_item_id, seen, target_score, rank).
+    Returns (user_id, target_item_id, seen, target_score, rank) and the columns of ``keep``.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    n_items = catalogue.count()
-    tv = catalogue.select(F.col("item_id").alias("target_item_id"), F.col("vec").alias("tvec"))
-    q = queries.select("user_id", "uvec", "target_item_id", "seen_items").join(tv, "target_item_id", "left")
-    schema = "user_id long, better long, target_score double"
-    if _use_broadcast(spark, n_items, dim):
-        ids, vecs = _collect_catalogue(catalogue, dim)
-        bc = spark.sparkContext.broadcast((ids, vecs))
-
-        def per_partition(batches):
-            ids_, vecs_ = bc.value
-            for pdf in batches:
-                yield _rank_batch(pdf, ids_, vecs_, dim)
-
-        counted = q.mapInPandas(per_partition, schema)
-    else:
-        q, nu, nb = _block_counts(q, n_items)
-
-        def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-            if len(left) == 0:
-                return pd.DataFrame({"user_id": [], "better": [], "target_score": []})
-            ids_, vecs_ = _items_of(right, dim)
-            return _rank_batch(left, ids_, vecs_, dim)
-
-        counted = (
-            _blocked(q, catalogue, nu, nb)
-            .applyInPandas(per_block, schema)
-            .groupBy("user_id")
-            .agg(F.sum("better").alias("better"), F.first("target_score", ignorenulls=True).alias("target_score"))
-        )
-    cap = min(max_rank, n_items)
-    joined = q.select("user_id", "target_item_id", "seen_items", "tvec").join(counted, "user_id")
+    size = catalogue.count()
+    targets = catalogue.select(F.col("item_id").alias("target_item_id"), F.col("vec").alias("tvec"))
     seen = F.coalesce(F.array_contains("seen_items", F.col("target_item_id")), F.lit(False))
-    raw = F.col("better") + 1
-    rank = F.when(seen | F.col("tvec").isNull() | (raw > cap), F.lit(miss_rank)).otherwise(raw)
-    return joined.select(
-        "user_id",
-        "target_item_id",
-        seen.alias("seen"),
-        F.col("target_score"),
-        rank.cast("int").alias("rank"),
-    )
-
-
-def _topk_batch(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray, dim: int, use_exclude: bool, score_fn=None) -> pd.DataFrame:
-    from seqrec.operators.scoring import stack, top_k
-
-    uvec = stack(list(pdf["uvec"]), dim)
-    ks = pdf["k"].to_numpy(dtype=np.int64)
-    exclude = list(pdf["exclude"]) if use_exclude else None
-    res = top_k(uvec, ks, exclude, ids, vecs, score_fn)
-    users = pdf["user_id"].to_numpy(dtype=np.int64)
-    uid, rk, iid, sc = [], [], [], []
-    for u, (items, scores) in zip(users, res):
-        m = len(items)
-        uid.append(np.full(m, u, dtype=np.int64))
-        rk.append(np.arange(1, m + 1, dtype=np.int32))
-        iid.append(items)
-        sc.append(scores)
-    if not uid:
-        return pd.DataFrame({"user_id": [], "rank": [], "item_id": [], "score": []})
-    return pd.DataFrame(
-        {"user_id": np.concatenate(uid), "rank": np.concatenate(rk), "item_id": np.concatenate(iid), "score": np.concatenate(sc)}
-    )
+    users = queries.select("user_id", "uvec", "target_item_id", "seen_items", seen.alias("seen"), *keep).join(targets, "target_item_id", "left")
+
+    def score(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray) -> pd.DataFrame:
+        uvec, known = stack(list(pdf["uvec"]), dim), pdf["tvec"].notna().to_numpy()
+        own = np.full(len(pdf), np.nan)
+        own[known] = row_scores(uvec[known], stack(list(pdf["tvec"][known]), dim))
+        better = count_better(uvec, pdf["target_item_id"].to_numpy(np.int64), own, list(pdf["seen_items"]), ids, vecs)
+        return pdf[["user_id", "target_item_id", "seen", *keep]].assign(target_score=own, better=better)
+
+    columns = ["target_item_id", "seen", *keep, "target_score"]
+    schema = "user_id long, target_item_id long, seen boolean, " + "".join(f"{c} double, " for c in keep) + "target_score double, better long"
+    counted, blocks = _over_blocks(users, catalogue, dim, block_bytes, score, schema)
+    if blocks > 1:
+        counted = counted.groupBy("user_id").agg(*[F.first(c).alias(c) for c in columns], F.sum("better").alias("better"))
+    score_or_null = F.when(~F.isnan("target_score"), F.col("target_score"))
+    missed = F.col("seen") | score_or_null.isNull() | (F.col("better") >= min(max_rank, size))
+    rank = F.when(missed, F.lit(miss_rank)).otherwise(F.col("better") + 1).cast("int")
+    return counted.select("user_id", "target_item_id", "seen", score_or_null.alias("target_score"), rank.alias("rank"), *keep)
 
 
 def top_k_items(
-    queries: DataFrame, catalogue: DataFrame, dim: int = 50, exclude: bool = False, score_fn=None, item_dim: int | None = None
+    queries: DataFrame, catalogue: DataFrame, dim: int = 50, exclude: bool = False, score_fn=None, item_dim: int | None = None,
+    block_bytes: int = BLOCK_BYTES, seen: DataFrame | None = None,
 ) -> DataFrame:
     """Best ``k`` catalogue items per query by (score desc, item id asc).
 
-    ``queries``: (user_id, uvec array<double>, k int[, exclude array<long>]); ``user_id``
-    is the query key and must be unique.  With ``exclude`` the listed items are skipped.
-    ``score_fn`` (NumPy users x items -> scores) replaces the dot product; the catalogue's
-    ``vec`` then holds ``item_dim`` values per item.
-    Returns (user_id, rank, item_id, score) with rank 1..min(k, available).
-    """
-    spark = queries.sparkSession
-    ship_package(spark)
-    n_items = catalogue.count()
-    idim = item_dim or dim
-    cols = ["user_id", "uvec", "k"] + (["exclude"] if exclude else [])
-    q = queries.select(*cols)
-    schema = "user_id long, rank int, item_id long, score double"
-    if _use_broadcast(spark, n_items, idim):
-        ids, vecs = _collect_catalogue(catalogue, idim)
-        bc = spark.sparkContext.broadcast((ids, vecs))
-
-        def per_partition(batches):
-            ids_, vecs_ = bc.value
-            for pdf in batches:
-                yield _topk_batch(pdf, ids_, vecs_, dim, exclude, score_fn)
-
-        return q.mapInPandas(per_partition, schema)
-    q, nu, nb = _block_counts(q, n_items)
-
-    def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0:
-            return pd.DataFrame({"user_id": [], "rank": [], "item_id": [], "score": []})
-        ids_, vecs_ = _items_of(right, idim)
-        return _topk_batch(left, ids_, vecs_, dim, exclude, score_fn)
-
-    partial = _blocked(q, catalogue, nu, nb).applyInPandas(per_block, schema)
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    merged = partial.join(q.select("user_id", "k"), "user_id").withColumn("rank", F.row_number().over(w))
-    return merged.filter(F.col("rank") <= F.col("k")).select("user_id", F.col("rank").cast("int"), "item_id", "score")
-
-
-def _merge_block_lists(partial: DataFrame, ks: DataFrame) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    merged = partial.join(ks, "user_id").withColumn("rank", F.row_number().over(w))
-    return merged.filter(F.col("rank") <= F.col("k")).select("user_id", F.col("rank").cast("int"), "item_id", "score")
-
-
-def top_k_unseen(
-    queries: DataFrame, seen: DataFrame, catalogue: DataFrame, dim: int = 50, items_per_block: int = ITEMS_PER_BLOCK
-) -> DataFrame:
-    """Best ``k`` catalogue items per query by (score desc, item id asc), leaving out every
-    item the query's user has already seen, however long that history is.
-
-    ``queries``: (user_id, uvec, k) with unique ``user_id``; ``seen``: (user_id, item_id)
-    pairs, repeats allowed.  The catalogue is cut into item blocks by a hash of the
-    item id.  Seen pairs are first reduced to catalogue items, then grouped per
-    (user, item block), so each exclusion list holds at most one block of items
-    even for a user who has seen most of the catalogue.  Every query is scored
-    against each block with that block's exclusion list, and the per-block best
-    ``k`` are merged per user.
-    Returns (user_id, rank, item_id, score) with rank 1..min(k, unseen items).
+    ``queries``: (user_id, uvec array<double>, k int[, exclude array<long>]); ``user_id`` is the query key and must be
+    unique.  With ``exclude`` the listed items are skipped; ``seen`` names them as (user_id, item_id) rows instead.
+    ``score_fn`` (NumPy users x items -> scores) replaces the dot product; the catalogue's ``vec`` then holds
+    ``item_dim`` values per item.  Returns (user_id, rank, item_id, score) with rank 1..min(k, available).
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    n_items = catalogue.count()
-    nb = max(1, math.ceil(n_items / items_per_block))
-    block = F.pmod(F.xxhash64("item_id"), F.lit(nb))
-    cat = catalogue.select("item_id", "vec").withColumn("_ib", block)
-    schema = "user_id long, rank int, item_id long, score double"
-    empty = pd.DataFrame({"user_id": [], "rank": [], "item_id": [], "score": []})
-    broadcast_ok = _use_broadcast(spark, n_items, dim)
-    ids_side = cat.select("item_id", "_ib")
-    pairs = seen.select("user_id", "item_id").join(F.broadcast(ids_side) if broadcast_ok else ids_side, "item_id")
-    exclusions = pairs.groupBy("user_id", "_ib").agg(F.collect_set("item_id").alias("exclude"))
-    if nb > 1 or not broadcast_ok:
-        checkpoint_root(spark)
-        queries = queries.select("user_id", "uvec", "k").checkpoint(eager=True)
-    q = queries.select("user_id", "uvec", "k").withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-    q = q.join(exclusions, ["user_id", "_ib"], "left")
-    ks = queries.select("user_id", "k")
-    if broadcast_ok:
-        table = cat.select("item_id", "_ib", "vec").toArrow()
-        raw_ids = table.column("item_id").to_numpy()
-        flat = table.column("vec").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        order = np.argsort(raw_ids, kind="stable")
-        ids = raw_ids[order].astype(np.int64)
-        vecs = flat.astype(np.float64).reshape(len(raw_ids), dim)[order]
-        blocks = table.column("_ib").to_numpy()[order]
-        bc = spark.sparkContext.broadcast((ids, vecs, blocks))
-
-        def per_partition(batches):
-            ids_, vecs_, blocks_ = bc.value
-            for pdf in batches:
-                for b, part in pdf.groupby("_ib", sort=False):
-                    m = blocks_ == b
-                    yield _topk_batch(part.reset_index(drop=True), ids_[m], vecs_[m], dim, True)
-
-        partial = q.mapInPandas(per_partition, schema)
-        return partial if nb == 1 else _merge_block_lists(partial, ks)
-    nu = max(1, math.ceil(queries.count() / USERS_PER_BLOCK))
-    q = q.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)))
-    c = cat.withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1))))
-
-    def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0:
-            return empty
-        ids_, vecs_ = _items_of(right, dim)
-        return _topk_batch(left, ids_, vecs_, dim, True)
-
-    partial = q.groupBy("_ub", "_ib").cogroup(c.groupBy("_ub", "_ib")).applyInPandas(per_block, schema)
-    return _merge_block_lists(partial, ks)
+    skip = exclude or seen is not None
+
+    def score(pdf: pd.DataFrame, ids: np.ndarray, vecs: np.ndarray) -> pd.DataFrame:
+        found = top_k(stack(list(pdf["uvec"]), dim), pdf["k"].to_numpy(np.int64), list(pdf["exclude"]) if skip else None, ids, vecs, score_fn)
+        sizes = [len(items) for items, _ in found]
+        items, scores = (np.concatenate(x) if found else np.zeros(0) for x in (list(zip(*found)) or ((), ())))
+        ranks = np.concatenate([np.arange(1, n + 1) for n in sizes]) if found else np.zeros(0)
+        return pd.DataFrame({"user_id": np.repeat(pdf["user_id"].to_numpy(np.int64), sizes), "rank": ranks, "item_id": items, "score": scores})
+
+    users = queries.select("user_id", "uvec", "k", *(["exclude"] if exclude else []))
+    lists, blocks = _over_blocks(users, catalogue, item_dim or dim, block_bytes, score, LIST_SCHEMA, seen)
+    if blocks == 1:
+        return lists
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    merged = lists.withColumn("rank", F.row_number().over(order)).join(queries.select("user_id", "k"), "user_id")
+    return merged.where(F.col("rank") <= F.col("k")).select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
+def top_k_unseen(queries: DataFrame, seen: DataFrame, catalogue: DataFrame, dim: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Best ``k`` catalogue items per query, leaving out every item the query's user has already seen, however long that
+    history is.  ``queries``: (user_id, uvec, k) with unique ``user_id``; ``seen``: (user_id, item_id), repeats allowed."""
+    return top_k_items(queries, catalogue, dim, seen=seen.select("user_id", "item_id"), block_bytes=block_bytes)

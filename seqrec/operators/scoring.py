@@ -1,16 +1,14 @@
 """NumPy kernels that score a batch of users against a block of catalogue items.
 
-Scores are dot products in double rounded half away from zero to 6 decimals.
-Each (user, item) dot product is an elementwise product summed over the last,
-contiguous axis, so the same pair gets the same bits whatever block or batch it
-is computed in; target scores and catalogue scores therefore compare exactly.
+Scores are dot products in double rounded half away from zero to 6 decimals.  They come from a matrix product, whose
+last bits depend on the shape of the block.  The few that lie next to a rounding boundary are computed again pair by
+pair, always in the same order, so a pair has the same score whatever block or batch it is in.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_ITEM_CHUNK = 2048
 _USER_CHUNK = 64
 
 
@@ -21,11 +19,13 @@ def round6(x: np.ndarray) -> np.ndarray:
 
 def pair_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Rounded scores of users ``u`` [B, D] against items ``v`` [X, D] -> [B, X]."""
-    out = np.empty((u.shape[0], v.shape[0]), dtype=np.float64)
-    for s in range(0, v.shape[0], _ITEM_CHUNK):
-        blk = v[s : s + _ITEM_CHUNK]
-        out[:, s : s + blk.shape[0]] = (u[:, None, :] * blk[None, :, :]).sum(axis=-1)
-    return round6(out)
+    scores = u @ v.T
+    size = np.abs(scores) * 1e6
+    whole = np.floor(size)
+    near, item = np.nonzero(np.abs(size - whole - 0.5) < 1e-4 + 1e-13 * size)
+    out = np.copysign(np.floor(size + 0.5), scores) / 1e6 + 0.0
+    out[near, item] = row_scores(u[near], v[item])
+    return out
 
 
 def row_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -40,7 +40,6 @@ def stack(vectors, dim: int) -> np.ndarray:
 
 
 def count_better(
-    user_ids: np.ndarray,
     uvec: np.ndarray,
     target_ids: np.ndarray,
     target_scores: np.ndarray,
@@ -50,11 +49,11 @@ def count_better(
 ) -> np.ndarray:
     """For each user, the number of block items not in ``seen`` that beat the target:
     a higher score, or an equal score and a lower item id.  ``item_ids`` must be sorted."""
-    out = np.zeros(len(user_ids), dtype=np.int64)
+    out = np.zeros(len(uvec), dtype=np.int64)
     if len(item_ids) == 0:
         return out
-    for s in range(0, len(user_ids), _USER_CHUNK):
-        e = min(s + _USER_CHUNK, len(user_ids))
+    for s in range(0, len(uvec), _USER_CHUNK):
+        e = min(s + _USER_CHUNK, len(uvec))
         sc = pair_scores(uvec[s:e], ivec)
         ts = target_scores[s:e][:, None]
         tid = target_ids[s:e][:, None]

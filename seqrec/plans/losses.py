@@ -26,13 +26,17 @@ from seqrec.functions.random import uniform_index
 from seqrec.functions.vectors import dot
 from seqrec.operators.embeddings import normalize_vectors
 from seqrec.operators.ordering import global_rank
-from seqrec.operators.retrieval import _collect_catalogue, _use_broadcast
+from seqrec.operators.retrieval import collect_catalogue
 from seqrec.plans.common import VECTOR_DIM, catalogue
 from seqrec.plans.examples import next_item_pairs
 
 COLLISION_LOGIT = -5e4
 SOFTMAX_TEMPERATURE = 0.05
 POSITIVE_RATING = 3.5
+#: Catalogues up to this size are sent to the tasks as one matrix.
+CATALOGUE_BYTES = 256 << 20
+#: Pairs whose negatives' vectors are gathered at once: 13 MB for 128 negatives of 50 values.
+PAIRS_AT_ONCE = 256
 
 
 def indexed_catalogue(spark: SparkSession, data_dir: str, dim: int = VECTOR_DIM) -> tuple[DataFrame, int]:
@@ -78,7 +82,7 @@ def _per_pair_broadcast(pairs: DataFrame, cat: DataFrame, size: int, draws: int,
     """
     spark = pairs.sparkSession
     ship_package(spark)
-    ids, vecs = _collect_catalogue(cat.select("item_id", "vec"), dim)
+    ids, vecs = collect_catalogue(cat.select("item_id", "vec"), dim)
     bc = spark.sparkContext.broadcast((ids, vecs))
     shift = 1.0 / temperature
     idx = F.transform(F.sequence(F.lit(0), F.lit(draws - 1)), lambda d: uniform_index(seed, F.lit(size), "user_id", "pos", d))
@@ -86,9 +90,7 @@ def _per_pair_broadcast(pairs: DataFrame, cat: DataFrame, size: int, draws: int,
 
     def score(batches):
         ids_, vecs_ = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in (batch[k : k + PAIRS_AT_ONCE] for batch in batches for k in range(0, len(batch), PAIRS_AT_ONCE)):
             q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["q"]])
             draw = np.stack([np.asarray(d, dtype=np.int64) for d in pdf["_draws"]])
             neg_ids = ids_[draw]
@@ -117,7 +119,7 @@ def sampled_softmax_loss(
     if temperature < 1.0 / 600:
         raise ValueError("temperature too small for a fixed log-sum-exp shift")
     pairs, cat, size = scored_pairs(spark, data_dir, temperature)
-    if _use_broadcast(spark, size, VECTOR_DIM):
+    if size * VECTOR_DIM * 8 <= CATALOGUE_BYTES:
         per = _per_pair_broadcast(pairs, cat, size, num_negatives, seed, temperature, VECTOR_DIM)
         return per.agg(
             F.count(F.lit(1)).alias("pairs"),

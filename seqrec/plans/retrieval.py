@@ -17,8 +17,7 @@ from seqrec.plans.common import HISTORY_LEN, VECTOR_DIM, catalogue, clean_rating
 
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     queries, cat = retrieval_queries(spark, data_dir)
-    ranks = target_ranks(queries, cat, VECTOR_DIM)
-    return ranks.join(queries.select("user_id", "target_rating"), "user_id")
+    return target_ranks(queries, cat, VECTOR_DIM, keep=["target_rating"])
 
 
 def target_rank(spark: SparkSession, data_dir: str) -> DataFrame:

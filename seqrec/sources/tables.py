@@ -83,6 +83,18 @@ SCHEMAS: dict[str, T.StructType] = {
     "timing_log": _schema(
         ("query_id", L), ("batch_id", L), ("stage", S), ("started_at", TS), ("latency_us", L)
     ),
+    "network_weights": _schema(
+        ("weight_id", L),
+        ("network", S),
+        ("version", I),
+        ("matrices", I),
+        ("layer", I),
+        ("name", S),
+        ("n_rows", I),
+        ("n_cols", I),
+        ("vals", T.ArrayType(F32)),
+    ),
+    "pair_shards": _schema(("shard_id", L), ("file", S), ("content", S)),
 }
 
 

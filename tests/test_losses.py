@@ -59,12 +59,10 @@ def test_pairwise_bce_matches_numpy(spark, sf0001):
     assert abs(rated["loss"] - rtot / rw) < 1e-9
 
 
-def test_softmax_strategies_agree(spark, sf0001):
-    spark.conf.set("spark.seqrec.catalogueBroadcastBytes", "0")
-    try:
+def test_softmax_strategies_agree(spark, sf0001, monkeypatch):
+    with monkeypatch.context() as small:
+        small.setattr(losses, "CATALOGUE_BYTES", 0)
         joined = losses.sampled_softmax_loss(spark, sf0001, num_negatives=32).collect()[0]
-    finally:
-        spark.conf.unset("spark.seqrec.catalogueBroadcastBytes")
     broadcast = losses.sampled_softmax_loss(spark, sf0001, num_negatives=32).collect()[0]
     assert joined["pairs"] == broadcast["pairs"] and joined["collisions"] == broadcast["collisions"]
     assert abs(joined["loss"] - broadcast["loss"]) < 1e-9

@@ -1,31 +1,19 @@
-"""Retrieval: the blocked and broadcast strategies agree, and top-k equals a brute force."""
+"""Retrieval: any number of catalogue blocks gives the same ranks, and top-k equals a brute force."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from seqrec.operators.retrieval import target_ranks, top_k_items, top_k_unseen
+from seqrec.operators.scoring import pair_scores, row_scores
 from seqrec.plans import retrieval
 from seqrec.plans.common import retrieval_queries
 
 
-def _with_broadcast_limit(spark, value, fn):
-    key = "spark.seqrec.catalogueBroadcastBytes"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        return fn()
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
-def test_blocked_ranks_equal_broadcast_ranks(spark, sf001):
+def test_ranks_over_many_blocks_equal_those_over_one(spark, sf001):
     queries, cat = retrieval_queries(spark, sf001)
     a = target_ranks(queries, cat).toPandas().sort_values("user_id").reset_index(drop=True)
-    b = _with_broadcast_limit(spark, 0, lambda: target_ranks(queries, cat).toPandas()).sort_values("user_id").reset_index(drop=True)
+    b = target_ranks(queries, cat, block_bytes=50 * 8 * 60).toPandas().sort_values("user_id").reset_index(drop=True)
     assert (a["rank"].values == b["rank"].values).all()
     assert np.allclose(a["target_score"].fillna(-9).values, b["target_score"].fillna(-9).values)
 
@@ -44,10 +32,8 @@ def test_top_k_brute_force_with_ties_and_exclusions(spark):
     q = spark.createDataFrame(users, "user_id long, uvec array<double>, k int, exclude array<long>")
     ids = np.array([i for i, _ in items])
     mat = np.array([v for _, v in items])
-    for limit in (None, 0):
-        def run():
-            return top_k_items(q, cat, dim=4, exclude=True).toPandas()
-        got = run() if limit is None else _with_broadcast_limit(spark, limit, run)
+    for items_per_block in (100, 7):
+        got = top_k_items(q, cat, dim=4, exclude=True, block_bytes=4 * 8 * items_per_block).toPandas()
         for uid, uvec, k, ex in users:
             s = np.round(mat @ np.array(uvec), 6)
             order = sorted((i for i in range(len(ids)) if ids[i] not in ex), key=lambda i: (-s[i], ids[i]))[:k]
@@ -78,15 +64,23 @@ def test_top_k_unseen_brute_force_over_blocks(spark):
     seen += [(50, 2), (50, 3)]
     q = spark.createDataFrame(users, "user_id long, uvec array<double>, k int")
     s = spark.createDataFrame(seen, "user_id long, item_id long")
-    for per_block, limit in ((100, None), (7, None), (7, 0), (100, 0)):
-        def run():
-            return top_k_unseen(q, s, cat, dim=4, items_per_block=per_block).toPandas()
-        got = run() if limit is None else _with_broadcast_limit(spark, limit, run)
+    for per_block in (100, 7):
+        got = top_k_unseen(q, s, cat, dim=4, block_bytes=4 * 8 * per_block).toPandas()
         for uid, uvec, k in users:
             ex = {i for u, i in seen if u == uid}
             sc = np.round(mat @ np.array(uvec), 6)
             order = sorted((j for j in range(len(ids)) if ids[j] not in ex), key=lambda j: (-sc[j], ids[j]))[:k]
             mine = got[got.user_id == uid].sort_values("rank")
-            assert list(mine["item_id"]) == [int(ids[j]) for j in order], (per_block, limit, uid)
+            assert list(mine["item_id"]) == [int(ids[j]) for j in order], (per_block, uid)
             assert list(mine["rank"]) == list(range(1, len(order) + 1))
             assert np.allclose(mine["score"].to_numpy(), sc[order])
+
+
+def test_scores_do_not_depend_on_the_block():
+    rng = np.random.default_rng(2)
+    users, items = rng.integers(-9, 9, (70, 50)) / 16, rng.integers(-9, 9, (400, 50)) / 1024
+    whole = pair_scores(users, items)
+    alone = np.array([[row_scores(u[None], v[None])[0] for v in items] for u in users])
+    assert (whole == alone).all() and (pair_scores(users[3:5], items[7:90]) == whole[3:5, 7:90]).all()
+    # Sums of 16384ths may end exactly between two rounded scores.
+    assert (np.abs(np.abs(users @ items.T) * 1e6 % 1 - 0.5) < 1e-6).any()
