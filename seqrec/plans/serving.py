@@ -14,6 +14,7 @@ from seqrec.operators.embeddings import mean_vectors
 from seqrec.operators.retrieval import top_k_items
 from seqrec.operators.sequences import collect_events, newest_per_user
 from seqrec.plans.common import VECTOR_DIM, catalogue, clean_rating_log
+from seqrec.sources import interactions
 from seqrec.sources.requests import REQUEST_FILE_SCHEMA, export_requests, parse_requests
 from seqrec.sources.snapshots import latest_snapshots, parse_snapshots
 from seqrec.sources.tables import SCHEMAS, read_table
@@ -51,6 +52,11 @@ def request_export(spark: SparkSession, data_dir: str, top_k: int = 20, limit: i
     return spark.read.schema(REQUEST_FILE_SCHEMA).json(out)
 
 
+def read_pair_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (user, item) pair of the expanded log's binary shards as an interaction table."""
+    return interactions.read_pair_shards(read_table(spark, data_dir, "pair_shards"))
+
+
 # ---------------------------------------------------------------------------
 # batch recommendation
 
