@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqrec.config import checkpoint_root
 from seqrec.functions.actions import action_mask
 from seqrec.operators import metrics as M
 from seqrec.operators import prepare as P
@@ -22,7 +23,9 @@ from seqrec.operators.ordering import global_rank
 from seqrec.plans.common import HISTORY_LEN, VECTOR_DIM, catalogue, clean_rating_log, supported_rating_log
 from seqrec.plans.preparation import ENGAGEMENT_SEGMENTS, _profile_codes
 from seqrec.plans.preparation import merge_log_segments as _merge_segments
+from seqrec.plans.publishing import latest_lists, summarize_lists
 from seqrec.plans.ranking_metrics import BINARY_TASKS, logged_predictions
+from seqrec.plans.serving import recommend
 from seqrec.sources.requests import parse_requests
 from seqrec.sources.tables import read_table
 
@@ -215,26 +218,17 @@ def reduce_rating_matrix(spark: SparkSession, data_dir: str, rows: int = 4, cols
 
 
 def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per outcome of a recommendation run over the request table: answered
-    requests (with mean list length and distinct recommended items) and quarantined
-    requests per reason: (outcome, requests, mean_list_length, distinct_items)."""
-    from seqrec.plans.serving import recommend
-
+    """One row per outcome of a recommendation run over the request table: answered requests, with the users' lists
+    summarized, and quarantined requests per reason: (outcome, requests, distinct_items, users, mean_list_length,
+    samples)."""
     parsed = parse_requests(read_table(spark, data_dir, "requests"))
     valid = parsed.filter(F.col("reason").isNull())
     answers = recommend(valid, read_table(spark, data_dir, "user_snapshots"), catalogue(spark, data_dir))
-    answered = answers.agg(
-        F.lit("answered").alias("outcome"),
-        F.count(F.lit(1)).alias("requests"),
-        F.avg(F.size("item_ids")).alias("mean_list_length"),
-    )
-    distinct_items = answers.select(F.explode("item_ids").alias("_i")).agg(
-        F.lit("answered").alias("outcome"), F.count_distinct("_i").cast("long").alias("distinct_items")
-    )
-    answered = answered.join(distinct_items, "outcome")
-    quarantined = parsed.filter(F.col("reason").isNotNull()).groupBy(F.concat(F.lit("quarantined: "), F.col("reason")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.lit(None).cast("double").alias("mean_list_length"),
-        F.lit(None).cast("long").alias("distinct_items"),
-    )
-    return answered.unionByName(quarantined)
+    checkpoint_root(spark)
+    answers = answers.checkpoint()
+    items = answers.select(F.explode("item_ids").alias("item_id")).agg(F.count_distinct("item_id").alias("distinct_items"))
+    lists = summarize_lists(latest_lists(answers, valid))
+    # All three are single rows.
+    answered = answers.agg(F.lit("answered").alias("outcome"), F.count("*").alias("requests")).join(items, F.lit(True)).join(lists, F.lit(True))
+    reasons = parsed.filter(F.col("reason").isNotNull()).groupBy(F.concat(F.lit("quarantined: "), F.col("reason")).alias("outcome"))
+    return answered.unionByName(reasons.agg(F.count("*").alias("requests")), allowMissingColumns=True)

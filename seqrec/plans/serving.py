@@ -1,23 +1,24 @@
-"""Feature-store, request and batch-recommendation jobs, and the log readers that feed them."""
+"""Feature-store and request jobs, recommendation lists, and the log readers that feed them."""
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.config import ship_package, work_path
 from seqrec.functions.lists import last_n
+from seqrec.operators import metrics as M
 from seqrec.operators.embeddings import mean_vectors
 from seqrec.operators.retrieval import top_k_items
 from seqrec.operators.sequences import collect_events, newest_per_user
 from seqrec.plans.common import VECTOR_DIM, catalogue, clean_rating_log
 from seqrec.sources import interactions
-from seqrec.sources.requests import REQUEST_FILE_SCHEMA, export_requests, parse_requests
+from seqrec.sources.requests import REQUEST_FILE_SCHEMA, export_requests
 from seqrec.sources.snapshots import latest_snapshots, parse_snapshots
 from seqrec.sources.tables import SCHEMAS, read_table
+from seqrec.sources.versions import next_number, read_version_before, write_version
 
 SNAPSHOT_COLUMNS = ["user_id", "event_time", "item_ids", "ratings", "timestamps", "aligned"]
 
@@ -33,12 +34,13 @@ def append_feature_records(records: DataFrame, table: str) -> None:
 
 
 def feature_store_refresh(spark: SparkSession, data_dir: str, feature_table: str | None = None) -> DataFrame:
-    """Append the stamped history records to the user feature table and return the latest
-    parsed record per user."""
+    """Append the stamped history records to the user feature table, and keep and return the latest parsed record per
+    user as a new version of ``<feature table>-latest``."""
     table = feature_table or work_path(spark, "user-features")
     append_feature_records(read_table(spark, data_dir, "user_snapshots"), table)
     stored = spark.read.schema(SCHEMAS["user_snapshots"]).parquet(table)
-    return latest_snapshots(stored).select(*SNAPSHOT_COLUMNS)
+    view = f"{table.rstrip('/')}-latest"
+    return write_version(latest_snapshots(stored).select(*SNAPSHOT_COLUMNS), view, next_number(spark, view))
 
 
 def request_export(spark: SparkSession, data_dir: str, top_k: int = 20, limit: int | None = None, files: int = 1, output: str | None = None) -> DataFrame:
@@ -89,48 +91,6 @@ def recommend(requests: DataFrame, snapshots: DataFrame, item_vectors_catalogue:
     )
 
 
-def publish_recommendations(answers: DataFrame, requests: DataFrame, table: str, previous: str | None = None) -> str:
-    """Upsert one list per user into a new version of the recommendations table.
-
-    Per user the latest received request wins, then the larger request id.  The new
-    version is the previous version's users not answered now, plus the new lists; the
-    previous version is never overwritten.
-    """
-    spark = answers.sparkSession
-    w = Window.partitionBy("user_id").orderBy(F.col("received_at").desc(), F.col("request_id").desc())
-    latest = (
-        answers.join(requests.select("request_id", "received_at"), "request_id")
-        .withColumn("_rn", F.row_number().over(w))
-        .filter("_rn = 1")
-        .select("user_id", "item_ids", "request_id")
-    )
-    if previous is not None:
-        old = spark.read.parquet(previous).join(latest.select("user_id"), "user_id", "left_anti")
-        latest = old.unionByName(latest)
-    latest.write.mode("errorifexists").parquet(table)
-    return table
-
-
-def batch_recommendation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer the JSON requests with each user's top unseen items; quarantine invalid
-    requests with a reason; publish the lists by user as a new table version; write a
-    summary of users and mean list length."""
-    out = output or work_path(spark, "recommendations")
-    parsed = parse_requests(read_table(spark, data_dir, "requests"))
-    parsed.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason").write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/quarantine")
-    valid = parsed.filter(F.col("reason").isNull())
-    answers = recommend(valid, read_table(spark, data_dir, "user_snapshots"), catalogue(spark, data_dir))
-    answers.write.mode("errorifexists").parquet(f"{out}/answers")
-    written = spark.read.parquet(f"{out}/answers")
-    publish_recommendations(written, valid, f"{out}/published/version=1")
-    published = spark.read.parquet(f"{out}/published/version=1")
-    summary = published.agg(F.count(F.lit(1)).alias("users"), F.round(F.avg(F.size("item_ids")), 1).alias("mean_list_length"))
-    summary.write.mode("errorifexists").parquet(f"{out}/summary")
-    return written
-
-
 # ---------------------------------------------------------------------------
 # prediction log
 
@@ -159,10 +119,9 @@ def decode_prediction_log(log: DataFrame) -> DataFrame:
     return vals.withColumn("n", n).withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per scored candidate of each valid packed entry: prediction, label and weight."""
-    dec = decode_prediction_log(read_table(spark, data_dir, "prediction_log")).filter("valid")
-    rows = dec.select("entry_id", "sample_id", "values", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos"))
+def logged_candidates(decoded: DataFrame) -> DataFrame:
+    """One row per scored candidate of each valid decoded entry: prediction, label and weight."""
+    rows = decoded.filter("valid").select("entry_id", "sample_id", "values", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos"))
     def at(off):
         return F.try_element_at("values", F.col("pos") + off + 1)
 
@@ -172,10 +131,48 @@ def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of valid and invalid entries of the packed accuracy log."""
-    dec = decode_prediction_log(read_table(spark, data_dir, "prediction_log"))
-    return dec.agg(F.count_if(F.col("valid")).alias("valid_entries"), F.count_if(~F.col("valid")).alias("invalid_entries"))
+def entry_report(decoded: DataFrame) -> DataFrame:
+    """Number of valid and invalid entries of a decoded accuracy log."""
+    return decoded.agg(F.count_if(F.col("valid")).alias("valid_entries"), F.count_if(~F.col("valid")).alias("invalid_entries"))
+
+
+def read_prediction_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The candidates of the packed accuracy log; the number of invalid entries is written to ``output``."""
+    decoded = decode_prediction_log(read_table(spark, data_dir, "prediction_log"))
+    entry_report(decoded).write.parquet(output or work_path(spark, "prediction-log-report"))
+    return logged_candidates(decoded)
+
+
+#: Published quality of the ranking model, and the share of it that a serving run must reach.
+ACCURACY_TARGETS = {"ne": 0.86687, "accuracy": 0.69651, "gauc": 0.78663}
+REQUIRED_SHARE = 0.99
+
+
+def accuracy_gate(decoded: DataFrame) -> DataFrame:
+    """Normalised entropy, accuracy and grouped AUC over all valid entries of a serving run, and whether each meets its
+    target: (metric, value, target, passed).  A metric that is undefined has a null value and doesn't pass."""
+    rows = logged_candidates(decoded).select("entry_id", *[F.col(c).cast("double").alias(c) for c in ("pred", "label", "weight")])
+    sums = rows.agg(*M.classification_sums(F.col("pred"), F.col("label"), F.col("weight")))
+    total = F.col("sw")
+    values = sums.select(M.ne_from_sums(total, F.col("swy"), F.col("swl")).alias("ne"), M.ratio(F.col("swc"), total).alias("accuracy"))
+    auc = M.grouped_auc(rows.where("weight > 0"), [], request="entry_id")
+    # Both sides are a single row.
+    measured = values.join(auc, F.lit(True)).unpivot([], ["ne", "accuracy", "gauc"], "metric", "value")
+    target = F.create_map(*[F.lit(x) for pair in ACCURACY_TARGETS.items() for x in pair])[F.col("metric")]
+    met = F.when(F.col("metric") == "ne", F.col("value") <= target / REQUIRED_SHARE).otherwise(F.col("value") >= REQUIRED_SHARE * target)
+    return measured.select("metric", "value", target.alias("target"), F.coalesce(met, F.lit(False)).alias("passed"))
+
+
+def serving_accuracy_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Decide from the packed accuracy log whether the served model meets its targets.
+
+    Entries with a value that is not finite count as invalid too; their number is written to ``output``.
+    """
+    decoded = decode_prediction_log(read_table(spark, data_dir, "prediction_log"))
+    finite = F.forall("values", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    decoded = decoded.withColumn("valid", F.col("valid") & F.coalesce(finite, F.lit(False)))
+    entry_report(decoded).write.parquet(output or work_path(spark, "accuracy-gate-report"))
+    return accuracy_gate(decoded)
 
 
 # ---------------------------------------------------------------------------
@@ -246,10 +243,11 @@ def splice_histories(stored: DataFrame, clean: DataFrame, max_len: int = 200) ->
 
 
 def splice_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append newly logged ratings to each user's latest stored history and write the result
-    as a new version of the history table."""
-    latest = latest_snapshots(read_table(spark, data_dir, "user_snapshots")).filter("aligned")
-    stored = latest.select("user_id", "item_ids", "ratings", "timestamps")
+    """Append newly logged ratings to each user's stored history and write the result as a new version of the history
+    table ``output``.  The first version starts from the users' latest records, a later one from the version before."""
     out = output or work_path(spark, "histories")
-    splice_histories(stored, clean_rating_log(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/version=1")
-    return spark.read.parquet(f"{out}/version=1")
+    stored = read_version_before(spark, out)
+    if stored is None:
+        stored = latest_snapshots(read_table(spark, data_dir, "user_snapshots")).filter("aligned")
+    spliced = splice_histories(stored.select("user_id", "item_ids", "ratings", "timestamps"), clean_rating_log(spark, data_dir))
+    return write_version(spliced, out, next_number(spark, out))
