@@ -8,12 +8,10 @@ block rate, and within it each rating is kept with probability
 ``rows x cols`` summary of the rating matrix, so dense regions of the original
 stay dense in the expansion, which keeps its degree structure self-similar.
 
-Reduction: users and items get dense indices in order of falling degree and are
-bucketed into ``f*rows`` and ``f*cols`` groups; the mean of the centred and
-scaled ratings in every (user group, item group) cell is one aggregation.
-The fine matrix is factorised on the driver, its singular vectors are resized
-to ``rows`` and ``cols`` by group means and re-orthogonalised, and the product
-is rescaled to [0, rate].  Only matrices of the parameter sizes reach the driver.
+Reduction: users and items get dense indices in order of falling degree.  The centred and scaled rating matrix is
+factorised by ``operators.svd``; its leading singular vectors are resized to ``rows`` and ``cols`` by the means of
+contiguous groups of users and items and made orthonormal again, and their product is rescaled to [0, rate].  Only
+matrices of the parameter sizes reach the driver.
 
 Beyond attaching the dense ids, expansion needs no join: every rating row is
 exploded into its ``rows * cols`` block indices, block parameters are literal arrays indexed by the block, the
@@ -32,6 +30,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.random import u01
 from seqrec.operators.ordering import global_rank
+from seqrec.operators.svd import truncated_svd
 from seqrec.plans.common import clean_rating_log
 
 MIN_KEEP = 0.001
@@ -50,47 +49,42 @@ def _orthogonalize(m: np.ndarray) -> np.ndarray:
     return m @ (vecs @ np.diag(vals**-0.5) @ vecs.T)
 
 
-def _resize(m: np.ndarray, n: int) -> np.ndarray:
-    """Rows of ``m`` averaged in ``n`` contiguous, near-equal groups."""
-    groups = np.array_split(np.arange(m.shape[0]), n)
-    return np.stack([m[g].mean(axis=0) for g in groups])
+def _resize(vectors: DataFrame, size: int, rows: int) -> np.ndarray:
+    """Singular vectors averaged over ``rows`` contiguous, near-equal groups of their ``size`` places."""
+    key, *names = vectors.columns
+    group = F.floor(F.col(key) * rows / size).cast("int")
+    means = vectors.groupBy(group.alias("g")).agg(*[F.avg(x).alias(x) for x in names])
+    out = np.zeros((rows, len(names)))
+    for row in means.collect():
+        out[row["g"]] = row[1:]
+    return out
+
+
+def rating_matrix(clean: DataFrame, users: DataFrame, items: DataFrame, cells: int) -> DataFrame:
+    """Entries (row, col, value) of the rating matrix, centred and scaled to at most 1.
 
+    The mean counts all ``cells`` of the matrix, also those without a rating, but is subtracted from ratings only.  Several
+    ratings of one item by a user count as their mean.
+    """
+    rated = clean.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+    total = rated.agg(F.sum("rating").alias("s"), F.min("rating").alias("lo"), F.max("rating").alias("hi")).first()
+    mean = (total["s"] or 0.0) / max(cells, 1)
+    scale = max(abs((total["lo"] or 0.0) - mean), abs((total["hi"] or 0.0) - mean)) or 1.0
+    value = (F.col("rating") - mean) / scale
+    return rated.join(users, "user_id").join(items, "item_id").select(F.col("_u").alias("row"), F.col("_v").alias("col"), value.alias("value"))
 
-def reduced_matrix(
-    clean: DataFrame, rows: int, cols: int, rate: float = 1.0, fine: int = 8
-) -> tuple[np.ndarray, int, int, DataFrame, DataFrame]:
+
+def reduced_matrix(clean: DataFrame, rows: int, cols: int, rate: float = 1.0) -> tuple[np.ndarray, int, int, DataFrame, DataFrame]:
     """The ``rows x cols`` reduced rating matrix in [0, rate], the user and item counts,
     and the dense id tables (user_id, _u) and (item_id, _v)."""
     users = _dense_ids(clean, "user_id", "_u").cache()
     items = _dense_ids(clean, "item_id", "_v").cache()
     n_users, n_items = users.count(), items.count()
-    fr, fc = max(rows, min(n_users, fine * rows)), max(cols, min(n_items, fine * cols))
-    stats = clean.agg(F.avg("rating").alias("m"), F.stddev_pop("rating").alias("s")).collect()[0]
-    mean, std = float(stats["m"]), float(stats["s"] or 0.0) or 1.0
-    cells = (
-        clean.join(users, "user_id")
-        .join(items, "item_id")
-        .select(
-            F.floor(F.col("_u") * fr / n_users).cast("int").alias("gu"),
-            F.floor(F.col("_v") * fc / n_items).cast("int").alias("gv"),
-            ((F.col("rating") - mean) / std).alias("z"),
-        )
-        .groupBy("gu", "gv")
-        .agg(F.sum("z").alias("z"))
-        .collect()
-    )
-    gu_size = np.bincount(np.floor(np.arange(n_users) * fr / n_users).astype(int), minlength=fr)
-    gv_size = np.bincount(np.floor(np.arange(n_items) * fc / n_items).astype(int), minlength=fc)
-    fine_m = np.zeros((fr, fc))
-    for c in cells:
-        fine_m[c["gu"], c["gv"]] = c["z"] / (gu_size[c["gu"]] * gv_size[c["gv"]])
-    k = min(rows, cols)
-    u, s, vt = np.linalg.svd(fine_m, full_matrices=False)
-    u_r = _orthogonalize(_resize(u[:, :k], rows))
-    v_r = _orthogonalize(_resize(vt[:k].T, cols))
-    prod = u_r @ np.diag(s[:k]) @ v_r.T
-    lo, hi = prod.min(), prod.max()
-    scaled = (prod - lo) / (hi - lo) * rate if hi > lo else np.full_like(prod, rate)
+    left, values, right = truncated_svd(rating_matrix(clean, users, items, n_users * n_items), min(rows, cols))
+    u, v = _orthogonalize(_resize(left, max(n_users, 1), rows)), _orthogonalize(_resize(right, max(n_items, 1), cols))
+    product = u @ np.diag(values) @ v.T
+    low, high = product.min(), product.max()
+    scaled = (product - low) / (high - low) * rate if high > low else np.full_like(product, rate)
     return scaled, n_users, n_items, users, items
 
 
