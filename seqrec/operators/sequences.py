@@ -98,3 +98,17 @@ def ranking_examples(
             "length",
         )
     )
+
+
+def next_events(clean: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Each event of a key's whole history with the one after it: (key, event, next), both structs of ``order``.
+
+    The last event's ``next`` is null.  Events are put in order within each hour, and hours by their first event, so no
+    task sorts the whole history of a key that holds a large share of the log.
+    """
+    event, hour = F.struct(*order), F.floor(F.col("ts") / 3600).alias("hour")
+    rows = clean.select(key, hour, event.alias("event"))
+    within = rows.withColumn("next", F.lead("event").over(Window.partitionBy(key, "hour").orderBy("event")))
+    first = rows.groupBy(key, "hour").agg(F.min("event").alias("first"))
+    after = first.select(key, "hour", F.lead("first").over(Window.partitionBy(key).orderBy("hour")).alias("following"))
+    return within.join(after, [key, "hour"]).select(key, "event", F.coalesce("next", "following").alias("next"))
