@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,33 @@ def mean_vectors(histories: DataFrame, catalogue: DataFrame, dim: int, key: str
     )
 
 
+def pool_events(events: DataFrame, key: str = "user_id") -> DataFrame:
+    """Sum, mean and last of each key's event vectors: (key, used, total, mean, last).
+
+    ``events``: (key, pos, vec) with one position per event.  Sums are made in the tasks first, so a key with many events
+    sends one vector per task.
+    """
+    total = Summarizer.sum(array_to_vector(F.col("vec").cast("array<double>"))).alias("s")
+    pooled = events.where("vec is not null").groupBy(key).agg(F.count("*").cast("int").alias("used"), total, F.max_by("vec", "pos").alias("last"))
+    pooled = pooled.withColumn("total", vector_to_array("s"))
+    return pooled.select(key, "used", "total", F.transform("total", lambda x: x / F.col("used")).alias("mean"), F.col("last").cast("array<double>").alias("last"))
+
+
+def project_events(events: DataFrame, projections: DataFrame, key: str = "user_id") -> DataFrame:
+    """Each event's vector times its own key's matrix, plus that key's bias: (key, pos, vec).
+
+    ``projections``: (key, matrix, bias) with one row per key; a matrix has a row per input value.  Without a matrix the
+    vector stays as it is, and without a bias nothing is added; keys without a row keep their vectors.
+    """
+    x = F.col("vec").cast("array<double>")
+    none = F.transform(F.col("matrix")[0], lambda w: F.lit(0.0))
+    weighted = F.zip_with(x, "matrix", lambda value, row: F.transform(row, lambda w: value * w))
+    product = F.aggregate(weighted, none, lambda total, part: F.zip_with(total, part, lambda a, b: a + b))
+    moved = F.when(F.col("matrix").isNull(), x).otherwise(product)
+    shifted = F.when(F.col("bias").isNull(), moved).otherwise(F.zip_with(moved, "bias", lambda a, b: a + b))
+    return events.join(projections.select(key, "matrix", "bias"), key, "left").select(key, "pos", shifted.alias("vec"))
+
+
 def normalize_vectors(vectors: DataFrame, dim: int = 50, mode: str = "l2", eps_l2: float = 1e-6, eps: float = 1e-5) -> DataFrame:
     """Cut to the first ``dim`` values and apply L2, layer or RMS normalisation, in double."""
     x = F.transform(F.slice("vec", 1, dim), lambda v: v.cast("double"))
