@@ -10,6 +10,8 @@ paired with the bucket's smallest class only: a star, whose size grows with the
 the stars leave apart is compared in a last step: a bucket that holds classes of different groups is cut into blocks of
 bounded size, and every two blocks are held against each other.  So no link between classes of one bucket is lost, and
 no list of pairs is made for it.
+
+Full sets travel only where the sizes of two sets and their agreement in short forms of the slots leave a link possible.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,11 @@ from seqrec.llm.text import as_long, lists, mix64, slices, word_hashes
 SLOTS = 128
 #: Slots in a band.  With 32 bands of 4, a pair at similarity 0.8 shares a bucket but for one case in ten million.
 BAND_SLOTS = 4
-#: Sets on either side that are held against each other in one task.
-BLOCK = 1024
+#: Signatures, and bytes of full sets, in a block; two blocks are held against each other in one task.
+BLOCK = 4096
+BLOCK_BYTES = 8 << 20
+#: Parts that the pairs of one class are dealt to.
+SPREAD = 64
 _SLOT_BITS = np.uint64(64 - 7)
 #: For each slot, the order in which it looks for a filled one.
 _ORDER = np.argsort(mix64(np.arange(SLOTS * SLOTS, dtype=np.uint64)).reshape(SLOTS, SLOTS), axis=1)
@@ -77,7 +81,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """``id``, size and two fingerprints of the set, and the bucket keys of its bands (none for an empty set)."""
+    """``id``, size and two fingerprints of the set, the bucket keys of its bands (none for an empty set) and short slots."""
     bands = SLOTS // BAND_SLOTS
     for batch in batches:
         for part in slices(batch, "text"):
@@ -85,7 +89,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             counts = np.diff(offsets)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix64(shingles + np.uint64(k)))]) for k in (1, 2)]
             keys = np.zeros((len(counts), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
-            rows = signatures(shingles, offsets).reshape(-1, bands, BAND_SLOTS)
+            slots = signatures(shingles, offsets)
+            rows = slots.reshape(-1, bands, BAND_SLOTS)
             for k in range(BAND_SLOTS):
                 keys = mix64(keys + rows[:, :, k])
             full = counts > 0
@@ -95,8 +100,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                     pa.array(counts),
                     *(as_long(s[offsets[1:]] - s[offsets[:-1]]) for s in sums),
                     lists(as_long(keys[full].ravel()), full * bands),
+                    pa.array([row.tobytes() for row in slots.astype(np.uint16)], pa.binary()),
                 ],
-                ["id", "n_shingles", "print_a", "print_b", "keys"],
+                ["id", "n_shingles", "print_a", "print_b", "keys", "slots"],
             )
 
 
@@ -119,14 +125,54 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared), pa.array(union)], ["a", "b", "shared", "total"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def short_slots(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of short slot values for each signature."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SLOTS)
+
+
+def can_be_similar(n: np.ndarray, m: np.ndarray, agreeing: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes that agree in so many slots may have the similarity asked for.
+
+    The bound on sizes is exact.  The agreement of sets that fill most slots is as good as never more than six of its
+    standard deviations (widened for filled-up slots) below what it should be; smaller sets are not judged by it.
+    """
+    share = percent / 100
+    least = SLOTS * share - 6 * 1.4 * np.sqrt(SLOTS * share * (1 - share))
+    small, large = np.minimum(n, m), np.maximum(n, m)
+    return (100 * small >= percent * large) & ((small < SLOTS) | (agreeing >= least))
+
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        agreeing = np.count_nonzero(short_slots(batch.column("x")) == short_slots(batch.column("y")), axis=1)
+        keep = can_be_similar(batch.column("n").to_numpy(), batch.column("m").to_numpy(), agreeing, percent)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _beside(pairs: DataFrame, x: DataFrame, y: DataFrame) -> DataFrame:
+    """The pairs with the rows of ``x`` for ``a`` and of ``y`` for ``b``.
+
+    A class can be the centre of very many pairs, so they are dealt to parts, and its row goes to the parts it has.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    return dealt.join(dealt.select("a", "part").distinct().join(x, "a"), ["a", "part"]).join(y, "b").drop("part")
+
+
+def _full_sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``id`` and the full set of every text of ``nodes``."""
+    return stored(texts.join(nodes, "id", "left_semi").mapInArrow(partial(_sets, size=size), "id long, shingles binary"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(nodes, "id", "left_semi").mapInArrow(partial(_sets, size=size), "id long, shingles binary"), "shingle-sets")
+    x = classes.select(F.col("class").alias("a"), "n", F.col("slots").alias("x"))
+    y = classes.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("slots").alias("y"))
+    possible = _beside(pairs, x, y).mapInArrow(partial(_possible, percent=percent), "a long, b long")
+    pairs = stored(possible.distinct(), "possible-pairs")
+    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size)
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    joined = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-    found = joined.mapInArrow(_shared, "a long, b long, shared long, total long")
+    found = _beside(pairs, x, y).select("a", "b", "x", "y").mapInArrow(_shared, "a long, b long, shared long, total long")
     return stored(found.where(F.lit(100) * F.col("shared") >= F.lit(percent) * F.col("total")).select("a", "b"), "links")
 
 
@@ -143,25 +189,26 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "id long, n_shingles long, print_a long, print_b long, keys array<long>"
+    schema = "id long, n_shingles long, print_a long, print_b long, keys array<long>, slots binary"
     sketches = stored(texts.mapInArrow(partial(_sketch, size=shingle_words), schema), "sketches")
 
     prints = ["print_a", "print_b"]
     usable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = stored(usable.groupBy(*prints).agg(F.min("id").alias("class")), "classes")
-    members = usable.join(classes, prints).select("id", "class", "n_shingles", "keys")
-    copies = members.where("id <> class").select(F.col("class").alias("a"), F.col("id").alias("b"))
-    rows = members.where("id = class").select("class", F.col("n_shingles").alias("n"), F.explode("keys").alias("key")).distinct()
+    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "keys", "slots"), "id").alias("first")
+    classes = stored(usable.groupBy(*prints).agg(F.min("id").alias("class"), first).select(*prints, "class", "first.*"), "classes")
+    copies = usable.select("id", *prints).join(classes.select("class", *prints), prints).where("id <> class")
+    copies = copies.select(F.col("class").alias("a"), F.col("id").alias("b"))
+    rows = classes.select("class", F.posexplode("keys").alias("band", "key"))
     centres = stored(rows.groupBy("key").agg(F.min("class").alias("centre"), F.count("*").alias("in_bucket")).where("in_bucket > 1").select("key", "centre"), "centres")
     buckets = stored(rows.join(centres, "key"), "buckets")
 
-    stars = buckets.where("class <> centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
+    stars = buckets.where("class <> centre").select(F.col("centre").alias("a"), F.col("class").alias("b"))
     nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = _confirmed(stored(nearest, "stars"), texts, shingle_words, percent)
+    links = _confirmed(stored(nearest, "stars"), classes, texts, shingle_words, percent)
     groups = stored(connected_components(links), "groups")
-    links = links.unionByName(_confirmed(stored(_across_stars(buckets, groups), "pairs"), texts, shingle_words, percent))
+    links = links.unionByName(_confirmed(stored(_across_stars(buckets, groups), "pairs"), classes, texts, shingle_words, percent))
     groups = stored(connected_components(links), "groups")
-    links = links.unionByName(_across_groups(buckets, groups, texts, shingle_words, percent))
+    links = links.unionByName(_across_groups(buckets, groups, classes, texts, shingle_words, percent))
 
     groups = connected_components(links.unionByName(copies))
     # A row that is alone needs no join partner; repeated ids make repeated rows on the left side only.
@@ -184,47 +231,81 @@ def _across_stars(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return apart.select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
 
 
-def _across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _across_groups(buckets: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between classes that share a bucket but are in different groups still.
 
     Pairs with a bucket's centre are known already, so only buckets with a class outside the centre's group matter.
+    Signatures are compared first, and only classes with a possible partner in the bucket bring their full sets.
     """
-    rows = stored(_with_groups(buckets, groups).select("key", "class", "component"), "grouped-buckets")
-    sides = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(class))").alias("members"))
-    # Bands often put the same classes together; one of such buckets is enough.
-    mixed = sides.where("x <> y").groupBy("members", "n").agg(F.min("key").alias("key"))
-    members = stored(rows.join(mixed.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key"), "mixed-buckets")
-    nodes = members.select(F.col("class").alias("id")).distinct()
-    sets = stored(texts.join(nodes, "id", "left_semi").mapInArrow(partial(_sets, size=size), "id long, shingles binary"), "group-sets").withColumnRenamed("id", "class")
-    block, last = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("long"), F.col("blocks").cast("long") - 1
-    placed = members.withColumn("block", block)
-    columns = ["key", "x", "y", "class", "component", "shingles"]
-    asking = placed.withColumn("x", F.col("block")).withColumn("y", F.explode(F.sequence("block", last))).join(sets, "class").select(columns)
-    held = placed.withColumn("y", F.col("block")).withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), "block"))).join(sets, "class").select(columns)
-    held = held.toDF(*columns)  # New column identities: both sides read the same tables.
-    found = asking.groupBy("key", "x", "y").cogroup(held.groupBy("key", "x", "y")).applyInPandas(partial(_links_between, percent=percent), "a long, b long")
+    rows = stored(_with_groups(buckets, groups).select("key", "band", "class", "component"), "grouped-buckets")
+    members = F.expr("bit_xor(xxhash64(class))").alias("members")
+    sides = rows.groupBy("key", "band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), members)
+    # Bands often put the same classes together; the first of such buckets is enough.
+    mixed = sides.where("x <> y").groupBy("members", "n").agg(F.min_by("key", "band").alias("key"))
+    blocks = mixed.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    asked = _in_blocks(rows, blocks).join(classes.select("class", "n", "slots"), "class")
+    schema = "key long, class long, component long, n long"
+    possible = stored(asked.groupBy("key", "x", "y").applyInArrow(lambda t: _with_partners(t, percent), schema).distinct(), "possible-partners")
+
+    blocks = possible.groupBy("key").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("blocks"))
+    sets = _full_sets(texts, possible.select(F.col("class").alias("id")).distinct(), size).withColumnRenamed("id", "class")
+    held = _in_blocks(possible.select("key", "class", "component").distinct(), blocks).join(sets, "class")
+    found = held.groupBy("key", "x", "y").applyInArrow(lambda t: _links_between(t, percent), "a long, b long")
     return stored(found.distinct(), "group-links")
 
 
-def _links_between(asking: pd.DataFrame, held: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Similar sets of different groups, one from either side; for each set, one of each other group is enough."""
+def _in_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deal each bucket's members to its number of ``blocks``, and every two blocks ``x`` and ``y`` to a group."""
+    dealt = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    both = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return both.withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other")).drop("blocks", "other")
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the first and of the second block of a group; within one block, both are all rows."""
+    block = table["block"].to_numpy()
+    return np.flatnonzero(block == table["x"][0].as_py()), np.flatnonzero(block == table["y"][0].as_py())
+
+
+def _with_partners(table: pa.Table, percent: int) -> pa.Table:
+    """Classes that may be similar to one of another group in the other block.
+
+    Two classes meet in the first band that they agree in, so that later buckets don't bring their sets again.
+    """
+    slots, sizes, groups = short_slots(table["slots"]), table["n"].to_numpy(), table["component"].to_numpy()
+    band = table["band"][0].as_py()
+    asking, held = _sides(table)
+    partner = np.zeros(len(slots), bool)
+    for k in asking:
+        others = held[groups[held] != groups[k]]
+        agree = slots[others] == slots[k]
+        near = can_be_similar(sizes[others], sizes[k], np.count_nonzero(agree, axis=1), percent)
+        near[near] = ~agree[near, : band * BAND_SLOTS].reshape(near.sum(), band, BAND_SLOTS).all(axis=2).any(axis=1)
+        partner[others[near]] = True
+        partner[k] |= near.any()
+    return table.select(["key", "class", "component", "n"]).filter(pa.array(partner))
+
+
+def _links_between(table: pa.Table, percent: int) -> pa.Table:
+    """Similar sets of different groups, one from either block; for each set, one of each other group is enough."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    nodes, groups = table["class"].to_numpy(), table["component"].to_numpy()
+    asking, held = _sides(table)
+    sizes = np.array([len(sets[k]) for k in held])
+    values, owner = np.concatenate([sets[k] for k in held] or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(held)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
     found = []
-    if len(held):
-        sets = [np.frombuffer(x, np.uint64) for x in held["shingles"]]
-        sizes = np.array([len(x) for x in sets])
-        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(values, kind="stable")
-        values, owner = values[order], owner[order]
-        groups, nodes = held["component"].to_numpy(), held["class"].to_numpy()
-        for node, group, x in zip(asking["class"], asking["component"], asking["shingles"]):
-            x = np.frombuffer(x, np.uint64)
-            first, last = np.searchsorted(values, x), np.searchsorted(values, x, "right")
-            count = last - first
-            hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-            shared = np.bincount(owner[hits], minlength=len(sets))
-            near = np.flatnonzero((100 * shared >= percent * (sizes + len(x) - shared)) & (groups != group))
-            found += [(node, int(nodes[near[k]])) for k in np.unique(groups[near], return_index=True)[1]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    for i in asking if len(held) else []:
+        x = sets[i]
+        first, last = np.searchsorted(values, x), np.searchsorted(values, x, "right")
+        count = last - first
+        hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        shared = np.bincount(owner[hits], minlength=len(held))
+        near = held[(100 * shared >= percent * (sizes + len(x) - shared)) & (groups[held] != groups[i])]
+        found += [(nodes[i], nodes[near[k]]) for k in np.unique(groups[near], return_index=True)[1]]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import itertools
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from urllib.parse import quote
@@ -200,6 +201,28 @@ def test_secrets_at_the_end_of_large_compressed_data():
     assert [(k, d) for k, *_, d in secret_scan.secrets_in(packed)] == [("assign", 1)]
 
 
+def test_secrets_in_wrapped_base64_and_beside_control_characters():
+    # The credentials are made up for the test.
+    secret = "some words before it password=abcdefgh12345678 and some words after it, to fill the lines"
+    code = base64.b64encode(secret.encode()).decode()
+    for end in ("", "\nThen more", "\n\nThen more"):
+        text = "see:\n" + "\r\n".join(code[k : k + 40] for k in range(0, len(code), 40)) + end
+        found = secret_scan.secrets_in(text)
+        assert [(kind, depth) for kind, _, _, depth in found] == [("assign", 1)]
+        inner = "".join(text[found[0][1] : found[0][2]].split())
+        assert inner in code and abs(len(inner) - len("password=abcdefgh12345678") * 4 / 3) < 3
+    code = base64.b64encode(b"\x01\x02 password=abcdefgh12345678 \x00").decode()
+    assert [k[0] for k in secret_scan.secrets_in(f"see {code} here")] == ["assign"]
+
+
+def test_secrets_in_a_long_text_without_blanks():
+    # The credential is made up for the test.
+    text = "%41" + "xy-" * 400_000 + ";password=abcdefgh%3112345678"
+    begin = time.monotonic()
+    assert ("assign", len(text) - 28, len(text), 1) in secret_scan.secrets_in(text)
+    assert time.monotonic() - begin < 30
+
+
 def test_license_notices(spark):
     docs = table(spark, [f"{prose(1, 30)} the Released under the MIT License. {prose(2, 5)}", prose(3, 90), None, "", "Licensed under the Apache License, Version 2.0. " * 2])
     got = [(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect()]
@@ -290,3 +313,23 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_empty_tables(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_that_stars_leave_apart(spark):
+    """Texts that overlap in chains and share buckets with a centre they aren't similar to keep all their links."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(600)]
+        for _ in range(8):
+            texts.append(" ".join(words))
+            for _ in range(rng.choice([10, 25, 40])):
+                words[rng.randrange(len(words))] = f"w{rng.randrange(10**6)}"
+    sets = [{tuple(t.split()[i : i + 2]) for i in range(599)} for t in texts]
+    component = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = sorted((component[a], component[b]), reverse=True)
+            component = [new if c == old else c for c in component]
+    got = near_duplicates.near_duplicate_groups(table(spark, texts), shingle_words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got if r["doc_id"] is not None} == dict(enumerate(component))
