@@ -19,6 +19,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,12 @@ KINDS = {
 #: One of these is in every text, in lower case, that can have an assignment.
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
-_ESCAPED = re.compile(r"[^\s\"'<>]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})[^\s\"'<>]*")
+#: What an escaped part may hold beside its escapes.
+_BESIDE = re.compile(r"[^\s\"'<>]*")
 _ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The next line of base64 that is wrapped.
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?=\s|[\"'<>]|$)")
 #: Compressed parts are searched in chunks of about so many bytes, which end at white space and overlap.
 CHUNK = 8 << 20
 OVERLAP = 1 << 12
@@ -70,26 +74,39 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, m.start(), m.end()
 
 
-def unescape(text: str) -> tuple[bytes, list[int], list[int]]:
+def unescape(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
     """Bytes of a text without its URL and Unicode escapes, with the characters that each byte comes from."""
-    out, start, end, at = bytearray(), [], [], 0
+    out, start, end, at = [], [], [], 0
 
-    def add(data: bytes, a: int, b: int) -> None:
-        out.extend(data)
-        start.extend([a] * len(data))
-        end.extend([b] * len(data))
+    def plain(a: int, b: int) -> None:
+        data = text[a:b].encode("utf-8")
+        place = a - 1 + np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        out.append(data)
+        start.append(place)
+        end.append(place + 1)
 
     for m in _ESCAPE.finditer(text):
-        for k in range(at, m.start()):
-            add(text[k].encode("utf-8"), k, k + 1)
-        if m[2]:
-            add(chr(int(m[2], 16)).encode("utf-8", "replace"), m.start(), m.end())
-        else:
-            add(bytes([int(m[1] or m[3], 16)]), m.start(), m.end())
+        if at < m.start():
+            plain(at, m.start())
+        data = chr(int(m[2], 16)).encode("utf-8", "replace") if m[2] else bytes([int(m[1] or m[3], 16)])
+        out.append(data)
+        start.append(np.full(len(data), m.start()))
+        end.append(np.full(len(data), m.end()))
         at = m.end()
-    for k in range(at, len(text)):
-        add(text[k].encode("utf-8"), k, k + 1)
-    return bytes(out), start, end
+    plain(at, len(text))
+    return b"".join(out), np.concatenate(start), np.concatenate(end)
+
+
+def escaped_parts(text: str) -> Iterator[tuple[int, int]]:
+    """Bounds of the parts between blanks and quotes that hold an escape."""
+    last = 0
+    for m in _ESCAPE.finditer(text):
+        if m.start() >= last:
+            start = m.start()
+            while start > last and _BESIDE.fullmatch(text, start - 1, start):
+                start -= 1
+            last = _BESIDE.match(text, m.end()).end()
+            yield start, last
 
 
 def unpack(data: bytes) -> Iterator[bytes]:
@@ -137,10 +154,9 @@ def chunks(pieces: Iterator[bytes]) -> Iterator[bytes]:
 def readable(data: bytes, whole: bool = True) -> str | None:
     """The text of the data; if they aren't ``whole``, they may end within a character."""
     try:
-        text = codecs.getincrementaldecoder("utf-8")().decode(data, whole)
+        return codecs.getincrementaldecoder("utf-8")().decode(data, whole)
     except UnicodeDecodeError:
         return None
-    return text if text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 #: Text, and the characters of the layer around it that its own come from.
@@ -162,21 +178,49 @@ def decoded(data: bytes, start: np.ndarray, end: np.ndarray) -> Iterator[Decoded
         yield inner, start[first], end[np.append(first[1:], len(data)) - 1]
 
 
+def base64_part(text: str, lines: list[tuple[int, int]]) -> Iterator[Decoded]:
+    """What the base64 in these lines of a layer decodes to."""
+    body = "".join(text[a:b] for a, b in lines).rstrip("=")
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    try:
+        data = base64.b64decode(body.translate(_URL_SAFE) + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return
+    source = np.concatenate([np.arange(a, b) for a, b in lines])
+    place = np.arange(len(data))
+    yield from decoded(data, source[place * 8 // 6], source[np.minimum(-(-(place + 1) * 8 // 6), len(body)) - 1] + 1)
+
+
+def wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The line of base64 at these bounds and those that continue it: as long as the first, and a shorter one at last."""
+    lines = [(start, end)]
+    while lines[-1][1] - lines[-1][0] == end - start and (m := _NEXT_LINE.match(text, lines[-1][1])) and len(m[1]) <= end - start:
+        lines.append(m.span(1))
+    return lines
+
+
 def encoded_parts(text: str) -> Iterator[tuple[bool, int, int, Iterator[Decoded]]]:
     """Every part of a layer that looks encoded: whether by escapes, its bounds, and what it decodes to."""
     if "%" in text or "\\" in text:
-        for m in _ESCAPED.finditer(text):
-            data, start, end = unescape(m[0])
-            yield True, m.start(), m.end(), decoded(data, np.array(start) + m.start(), np.array(end) + m.start())
+        for a, b in escaped_parts(text):
+            data, start, end = unescape(text[a:b])
+            yield True, a, b, decoded(data, start + a, end + a)
+    last, single = 0, 0
     for m in _BASE64.finditer(text):
-        body = m[0].rstrip("=")
-        body = body[: len(body) - (len(body) % 4 == 1)]
-        try:
-            data = base64.b64decode(body.translate(_URL_SAFE) + "=" * (-len(body) % 4))
-        except binascii.Error:
+        if m.start() < last:
             continue
-        place = np.arange(len(data))
-        yield False, m.start(), m.end(), decoded(data, place * 8 // 6 + m.start(), np.minimum(-(-(place + 1) * 8 // 6), len(body)) + m.start())
+        lines = wrapped_lines(text, *m.span()) if m.start() >= single else []
+        # A word on the next line may look like a last line, so the lines are tried without it too.
+        for many in (lines, lines[:-1]):
+            parts = base64_part(text, many) if len(many) > 1 else iter(())
+            first = next(parts, None)
+            if first:
+                last = many[-1][1]
+                yield False, m.start(), last, chain([first], parts)
+                break
+        else:
+            single = lines[-1][1] if lines else single
+            yield False, m.start(), m.end(), base64_part(text, [m.span()])
 
 
 def in_place(text: str, parts: list[tuple[int, int, list[Decoded]]]) -> Decoded:
