@@ -27,16 +27,18 @@ from pyspark.sql import functions as F
 from seqrec.config import ship_package
 from seqrec.llm.components import connected_components
 from seqrec.llm.tables import corpus_table, stored
-from seqrec.llm.text import as_long, lists, mix64, slices, word_hashes
+from seqrec.llm.text import as_long, mix64, slices, word_hashes
 
 SLOTS = 128
 #: Slots in a band.  With 32 bands of 4, a pair at similarity 0.8 shares a bucket but for one case in ten million.
 BAND_SLOTS = 4
 #: Signatures, and bytes of full sets, in a block; two blocks are held against each other in one task.
-BLOCK = 4096
+BLOCK = 1024
 BLOCK_BYTES = 8 << 20
 #: Parts that the pairs of one class are dealt to.
 SPREAD = 64
+#: Bucket keys of a signature whose slots are two bytes each.
+BAND_KEYS = f"transform(sequence(0, {SLOTS // BAND_SLOTS - 1}), b -> xxhash64(b, substring(slots, b * {2 * BAND_SLOTS} + 1, {2 * BAND_SLOTS})))"
 _SLOT_BITS = np.uint64(64 - 7)
 #: For each slot, the order in which it looks for a filled one.
 _ORDER = np.argsort(mix64(np.arange(SLOTS * SLOTS, dtype=np.uint64)).reshape(SLOTS, SLOTS), axis=1)
@@ -81,28 +83,21 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """``id``, size and two fingerprints of the set, the bucket keys of its bands (none for an empty set) and short slots."""
-    bands = SLOTS // BAND_SLOTS
+    """``id``, size and two fingerprints of the set, and the short forms of its slots."""
     for batch in batches:
         for part in slices(batch, "text"):
             shingles, offsets = shingle_sets(part.column("text"), size)
             counts = np.diff(offsets)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix64(shingles + np.uint64(k)))]) for k in (1, 2)]
-            keys = np.zeros((len(counts), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
-            slots = signatures(shingles, offsets)
-            rows = slots.reshape(-1, bands, BAND_SLOTS)
-            for k in range(BAND_SLOTS):
-                keys = mix64(keys + rows[:, :, k])
-            full = counts > 0
+            slots = signatures(shingles, offsets).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
                     pa.array(counts),
                     *(as_long(s[offsets[1:]] - s[offsets[:-1]]) for s in sums),
-                    lists(as_long(keys[full].ravel()), full * bands),
-                    pa.array([row.tobytes() for row in slots.astype(np.uint16)], pa.binary()),
+                    pa.array([row.tobytes() for row in slots], pa.binary()),
                 ],
-                ["id", "n_shingles", "print_a", "print_b", "keys", "slots"],
+                ["id", "n_shingles", "print_a", "print_b", "slots"],
             )
 
 
@@ -158,18 +153,27 @@ def _beside(pairs: DataFrame, x: DataFrame, y: DataFrame) -> DataFrame:
     return dealt.join(dealt.select("a", "part").distinct().join(x, "a"), ["a", "part"]).join(y, "b").drop("part")
 
 
+def _only(classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Size and signature of the classes of ``nodes``, a stored table, so that Spark knows its size before it moves the rest."""
+    return stored(classes.select(F.col("class").alias("id"), "n", "slots").join(nodes, "id", "left_semi"), "signatures")
+
+
 def _full_sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``id`` and the full set of every text of ``nodes``."""
+    """``id`` and the full set of every text of ``nodes``, a stored table."""
     return stored(texts.join(nodes, "id", "left_semi").mapInArrow(partial(_sets, size=size), "id long, shingles binary"), "shingle-sets")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    x = classes.select(F.col("class").alias("a"), "n", F.col("slots").alias("x"))
-    y = classes.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("slots").alias("y"))
+    def nodes(pairs: DataFrame) -> DataFrame:
+        return stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-members")
+
+    signed = _only(classes, nodes(pairs))
+    x = signed.select(F.col("id").alias("a"), "n", F.col("slots").alias("x"))
+    y = signed.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("slots").alias("y"))
     possible = _beside(pairs, x, y).mapInArrow(partial(_possible, percent=percent), "a long, b long")
     pairs = stored(possible.distinct(), "possible-pairs")
-    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size)
+    sets = _full_sets(texts, nodes(pairs), size)
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     found = _beside(pairs, x, y).select("a", "b", "x", "y").mapInArrow(_shared, "a long, b long, shared long, total long")
@@ -189,16 +193,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "id long, n_shingles long, print_a long, print_b long, keys array<long>, slots binary"
+    schema = "id long, n_shingles long, print_a long, print_b long, slots binary"
     sketches = stored(texts.mapInArrow(partial(_sketch, size=shingle_words), schema), "sketches")
 
     prints = ["print_a", "print_b"]
     usable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "keys", "slots"), "id").alias("first")
+    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "slots"), "id").alias("first")
     classes = stored(usable.groupBy(*prints).agg(F.min("id").alias("class"), first).select(*prints, "class", "first.*"), "classes")
     copies = usable.select("id", *prints).join(classes.select("class", *prints), prints).where("id <> class")
     copies = copies.select(F.col("class").alias("a"), F.col("id").alias("b"))
-    rows = classes.select("class", F.posexplode("keys").alias("band", "key"))
+    rows = classes.select("class", F.posexplode(F.expr(BAND_KEYS)).alias("band", "key"))
     centres = stored(rows.groupBy("key").agg(F.min("class").alias("centre"), F.count("*").alias("in_bucket")).where("in_bucket > 1").select("key", "centre"), "centres")
     buckets = stored(rows.join(centres, "key"), "buckets")
 
@@ -243,12 +247,15 @@ def _across_groups(buckets: DataFrame, groups: DataFrame, classes: DataFrame, te
     # Bands often put the same classes together; the first of such buckets is enough.
     mixed = sides.where("x <> y").groupBy("members", "n").agg(F.min_by("key", "band").alias("key"))
     blocks = mixed.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    asked = _in_blocks(rows, blocks).join(classes.select("class", "n", "slots"), "class")
+    members = stored(_in_blocks(rows, blocks), "mixed-buckets")
+    signed = _only(classes, stored(members.select(F.col("class").alias("id")).distinct(), "mixed-members"))
+    asked = members.join(signed.withColumnRenamed("id", "class"), "class")
     schema = "key long, class long, component long, n long"
     possible = stored(asked.groupBy("key", "x", "y").applyInArrow(lambda t: _with_partners(t, percent), schema).distinct(), "possible-partners")
 
     blocks = possible.groupBy("key").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("blocks"))
-    sets = _full_sets(texts, possible.select(F.col("class").alias("id")).distinct(), size).withColumnRenamed("id", "class")
+    nodes = stored(possible.select(F.col("class").alias("id")).distinct(), "partners")
+    sets = _full_sets(texts, nodes, size).withColumnRenamed("id", "class")
     held = _in_blocks(possible.select("key", "class", "component").distinct(), blocks).join(sets, "class")
     found = held.groupBy("key", "x", "y").applyInArrow(lambda t: _links_between(t, percent), "a long, b long")
     return stored(found.distinct(), "group-links")
