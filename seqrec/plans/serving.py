@@ -16,7 +16,7 @@ from seqrec.operators.sequences import collect_events, newest_per_user
 from seqrec.plans.common import VECTOR_DIM, catalogue, clean_rating_log
 from seqrec.sources import interactions
 from seqrec.sources.requests import REQUEST_FILE_SCHEMA, export_requests
-from seqrec.sources.snapshots import latest_snapshots, parse_snapshots
+from seqrec.sources.snapshots import complete_histories, judged_snapshots, latest_snapshots, parse_snapshots
 from seqrec.sources.tables import SCHEMAS, read_table
 from seqrec.sources.versions import next_number, read_version_before, write_version
 
@@ -251,3 +251,16 @@ def splice_sequences(spark: SparkSession, data_dir: str, output: str | None = No
         stored = latest_snapshots(read_table(spark, data_dir, "user_snapshots")).filter("aligned")
     spliced = splice_histories(stored.select("user_id", "item_ids", "ratings", "timestamps"), clean_rating_log(spark, data_dir))
     return write_version(spliced, out, next_number(spark, out))
+
+
+def feature_store_training_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every user's complete rating history, pieced together from all stored records, as a training table.
+
+    Records that can't be used go to ``quarantine`` with the reason.  Returns the training table as read back.
+    """
+    out = output or work_path(spark, "training-export")
+    records = judged_snapshots(read_table(spark, data_dir, "user_snapshots"))
+    columns = ["user_id", "event_time", "sequence_item_ids", "sequence_ratings", "sequence_timestamps", "reason"]
+    records.where("reason IS NOT NULL").select(columns).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    complete_histories(records).write.mode("errorifexists").parquet(f"{out}/sequences")
+    return spark.read.parquet(f"{out}/sequences")
