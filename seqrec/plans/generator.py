@@ -38,6 +38,8 @@ EVENTS_SD = 5.0
 CANDIDATE_SHARE = 0.3
 CATALOGUE_START = 0.5
 
+#: Users whose rows a task holds at once.
+_USERS_AT_ONCE = 200
 _OUT = "user_id long, slot int, phase string, role string, pos int, item_idx long, rating float, period int"
 
 
@@ -69,7 +71,8 @@ def _user_rows(uid: int, n_items: int, periods: int, seed: int) -> list[tuple]:
         items = np.empty(n, dtype=np.int64)
         for e in range(n):
             odds = alpha / k + counts
-            j = rng.choice(k, p=odds / odds.sum())
+            total = np.cumsum(odds)
+            j = int(np.searchsorted(total / total[-1], rng.random(), side="right"))
             counts[j] += 1
             c = int(cats[j])
             per_cat = max(0, (avail - c + NUM_CATEGORIES - 1) // NUM_CATEGORIES)
@@ -82,27 +85,34 @@ def _user_rows(uid: int, n_items: int, periods: int, seed: int) -> list[tuple]:
     return rows
 
 
-def generate_period_log(
-    spark: SparkSession, data_dir: str, periods: int = 10, seed: int = 0, output: str | None = None
-) -> DataFrame:
-    """Generate the long period log (user, slot, phase, role, position, item, rating, period)
-    for every user of the rating log over the catalogue of the item table, write it
-    partitioned by period, and return it as read back."""
+def period_rows(users: DataFrame, catalogue: DataFrame, periods: int, seed: int) -> DataFrame:
+    """The long period log of ``users`` (user_id) over a numbered catalogue (item_idx, item_id)."""
+    spark = users.sparkSession
     ship_package(spark)
-    users = read_table(spark, data_dir, "ratings").select("user_id").distinct()
-    catalogue = global_rank(read_table(spark, data_dir, "movies").select("item_id").distinct(), ["item_id"], "item_idx", start=0)
     n_items = catalogue.count()
+    # A user id is small but makes many rows, so users are dealt by number, not by the size of their ids.
+    users = users.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def generate(batches):
         for pdf in batches:
-            rows = []
-            for uid in pdf["user_id"]:
-                rows.extend(_user_rows(int(uid), n_items, periods, seed))
-            yield pd.DataFrame(rows, columns=["user_id", "slot", "phase", "role", "pos", "item_idx", "rating", "period"])
+            for first in range(0, len(pdf), _USERS_AT_ONCE):
+                rows = [row for uid in pdf["user_id"][first : first + _USERS_AT_ONCE] for row in _user_rows(int(uid), n_items, periods, seed)]
+                yield pd.DataFrame(rows, columns=["user_id", "slot", "phase", "role", "pos", "item_idx", "rating", "period"])
 
-    long = users.mapInPandas(generate, _OUT).join(catalogue, "item_idx").select(
+    # The size of the generated rows can't be told from their users, who might seem few enough to be sent to every task.
+    return users.mapInPandas(generate, _OUT).join(catalogue.hint("merge"), "item_idx").select(
         "user_id", "slot", "period", "phase", "role", "pos", "item_id", "rating"
     )
+
+
+def generate_period_log(
+    spark: SparkSession, data_dir: str, periods: int = 10, seed: int = 0, output: str | None = None
+) -> DataFrame:
+    """Generate the long period log (user, slot, phase, role, position, item, rating, period)
+    for every user of the rating log over the catalogue of the item table, write it
+    partitioned by period, and return it as read back."""
+    users = read_table(spark, data_dir, "ratings").select("user_id").distinct()
+    catalogue = global_rank(read_table(spark, data_dir, "movies").select("item_id").distinct(), ["item_id"], "item_idx", start=0)
     out = output or work_path(spark, "generated-period-log")
-    long.write.mode("errorifexists").partitionBy("period").parquet(out)
+    period_rows(users, catalogue, periods, seed).write.mode("errorifexists").partitionBy("period").parquet(out)
     return spark.read.schema(PERIOD_LONG_SCHEMA).parquet(out)

@@ -1,6 +1,7 @@
 """Period-log generator: valid items within the growing catalogue, ratings in range, repeatable output."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from seqrec.plans import generator
 from seqrec.sources.tables import read_table
@@ -21,3 +22,11 @@ def test_generated_log(spark, sf0001):
     active = a.groupby(["user_id", "period"]).ngroups / (users * 6)
     assert 0.55 < active < 0.85
     assert set(a["phase"]) <= {"train", "eval"} and (a[a["phase"] == "eval"]["period"] == 5).all()
+
+
+def test_generated_rows_are_not_sent_to_every_task(spark):
+    users = spark.range(20).select(F.col("id").alias("user_id")).distinct()
+    catalogue = spark.range(50).select(F.col("id").alias("item_idx"), (F.col("id") + 100).alias("item_id"))
+    rows = generator.period_rows(users, catalogue, periods=3, seed=1)
+    assert {r["user_id"] for r in rows.collect()} <= set(range(20))
+    assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
