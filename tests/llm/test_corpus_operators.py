@@ -137,6 +137,29 @@ def test_bit_model_is_a_distribution(spark, texts):
         assert r["score"] < 0
 
 
+def test_mixer_is_fitted_on_all_training_words(spark):
+    # Made-up words: many more than a small draw holds, and the rare ones unlike the frequent ones.
+    rows = [(f"w{k}".encode(), 1 + 5000 // (k + 1)) for k in range(3000)] + [(f"{k * 7919:x}zq".encode(), 1) for k in range(50_000)]
+    words = spark.createDataFrame(rows, "word binary, count long").selectExpr("*", "count AS of_0")
+    model = language_model.fit_language_model(words)
+    table = np.zeros((len(language_model.ORDERS), 2 << language_model.TABLE_BITS))
+    batch = pa.RecordBatch.from_arrays([pa.array([w for w, _ in rows], pa.binary()), pa.array([n for _, n in rows])], ["word", "count"])
+    for bits, times in language_model._word_blocks(iter([batch])):
+        for bit, slots in bits.steps():
+            for k, s in enumerate(slots):
+                np.add.at(table[k], s * 2 + bit, times)
+
+    class Shared:
+        value = table
+
+    def loss(weights):
+        return next(language_model._mixer_sums(iter([batch]), Shared, weights)).column("sums")[0][0].as_py()
+
+    best = loss(model.mixer.weights)
+    assert all(best < 1.0005 * loss(model.mixer.weights * (1 + change)) for change in (-0.1, -0.03, 0.03, 0.1))
+    assert best < loss(np.tile(np.array([0.0, 0.1, 0.1, 0.2, 0.3, 0.4]), (16, 1)))
+
+
 def test_token_table_round_trip(spark, texts, scratch):
     from tokenizers import Tokenizer
 
