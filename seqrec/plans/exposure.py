@@ -21,21 +21,27 @@ def exposure_scores(engagements: DataFrame, vectors: DataFrame, dim: int = VECTO
     """Score each random exposure by the mean vector of all the user's regular views before it.
 
     Returns (user_id, score, one column for each flag).  Exposures of videos without a vector, and those with no
-    earlier view that has one, are left out.  Vector sums run over each user's hours first and then within the hour,
-    so that a user with very many views is spread over tasks.
+    earlier view that has one, are left out.  Only hours with an exposure are looked at view by view.  All views since the
+    hour of an exposure before are summed up first, so that a user with very many views is spread over tasks.
     """
     rows = engagements.distinct().select("user_id", "video_id", "time_ms", (F.col("segment") == RANDOM_SEGMENT).alias("shown"), *TASKS.values())
-    rows = rows.join(vectors.withColumnRenamed("item_id", "video_id"), "video_id").withColumn("hour", F.floor(F.col("time_ms") / HOUR_MS))
+    rows = rows.withColumn("hour", F.floor(F.col("time_ms") / HOUR_MS))
+    later = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("user_id", "hour").agg(F.max("shown").alias("exposed"))
+    hours = hours.withColumn("next_exposed", F.min(F.when(F.col("exposed"), F.col("hour"))).over(later)).where("exposed OR next_exposed IS NOT NULL")
+    rows = rows.join(hours, ["user_id", "hour"]).join(vectors.withColumnRenamed("item_id", "video_id"), "video_id")
     viewed = [F.when(~F.col("shown"), F.col("vec")[i].cast("double")) for i in range(dim)]
 
-    by_hour = rows.groupBy("user_id", "hour").agg(F.count_if(~F.col("shown")).alias("n"), *[F.sum(v).alias(f"v{i}") for i, v in enumerate(viewed)])
-    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = by_hour.select("user_id", "hour", F.sum("n").over(earlier).alias("n_before"), F.array(*[F.sum(f"v{i}").over(earlier) for i in range(dim)]).alias("before"))
+    since = rows.where("NOT shown AND next_exposed IS NOT NULL").groupBy("user_id", F.col("next_exposed").alias("hour"))
+    since = since.agg(F.count("*").alias("n"), *[F.sum(v).alias(f"v{i}") for i, v in enumerate(viewed)])
+    exposed = hours.where("exposed").select("user_id", "hour").join(since, ["user_id", "hour"], "left")
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    before = exposed.select("user_id", "hour", F.sum("n").over(earlier).alias("n_before"), F.array(*[F.sum(f"v{i}").over(earlier) for i in range(dim)]).alias("before"))
 
     within = Window.partitionBy("user_id", "hour").orderBy("time_ms").rangeBetween(Window.unboundedPreceding, -1)
     n_inside = F.sum(F.when(F.col("shown"), 0).otherwise(1)).over(within).alias("n_inside")
     inside = F.array(*[F.sum(v).over(within) for v in viewed]).alias("inside")
-    exposures = rows.select("user_id", "hour", "vec", "shown", *TASKS.values(), n_inside, inside).where("shown")
+    exposures = rows.where("exposed").select("user_id", "hour", "vec", "shown", *TASKS.values(), n_inside, inside).where("shown")
 
     def known(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
