@@ -20,6 +20,8 @@ from dataclasses import dataclass
 import numpy as np
 
 GATE_COMBINATIONS = ("glu_silu", "glu_silu_ln", "none")
+#: Pairs of a query and an item that are scored at once, so that their logits stay in the processor's cache.
+PAIRS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,9 @@ class MixtureParams:
         qc, qg = self._split(ucodes, self.query_components)
         xc, xg = self._split(icodes, self.item_components)
         if pairwise:
-            logits = np.einsum("bic,xjc->bxij", qc, xc).reshape(qc.shape[0], xc.shape[0], -1) / self.temperature
+            products = qc.reshape(-1, self.component_dim) @ xc.reshape(-1, self.component_dim).T
+            products = products.reshape(qc.shape[0], self.query_components, xc.shape[0], self.item_components).swapaxes(1, 2)
+            logits = products.reshape(qc.shape[0], xc.shape[0], -1) / self.temperature
             base = qg[:, None, :] * xg[None, :, :] if self.combination != "none" else qg[:, None, :] + xg[None, :, :]
         else:
             logits = np.einsum("bic,bjc->bij", qc, xc).reshape(qc.shape[0], -1) / self.temperature
@@ -121,8 +125,12 @@ class MixtureParams:
 
     def scores(self, ucodes: np.ndarray, icodes: np.ndarray) -> np.ndarray:
         """Mixture scores of every query against every item: [B, X]."""
-        logits, gate_in = self._parts(ucodes, icodes, pairwise=True)
-        return self._mix(logits, gate_in)[1]
+        out = np.empty((len(ucodes), len(icodes)))
+        # Some items at a time, as every pair has an array of logits.
+        size = max(1, PAIRS_AT_ONCE // max(1, len(ucodes)))
+        for at in range(0, len(icodes), size):
+            out[:, at : at + size] = self._mix(*self._parts(ucodes, icodes[at : at + size], pairwise=True))[1]
+        return out
 
     def row_gates(self, ucodes: np.ndarray, icodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gate probabilities [B, K] and scores [B] of each query row with its own item row."""

@@ -1,5 +1,7 @@
 """Mixture-of-logits retrieval against a brute-force NumPy ranking, and gate balance checks."""
 
+import tracemalloc
+
 import numpy as np
 
 from seqrec.operators.embeddings import mean_vectors
@@ -42,3 +44,15 @@ def test_gate_balance(spark, sf0001):
     full = mixture.gate_balance(spark, sf0001, negatives=4, params=params).collect()[0]
     assert full["balance"] <= 1e-12
     assert full["mean_gate_entropy"] <= np.log(params.num_logits) + 1e-9
+
+
+def test_scores_need_little_memory_for_many_items():
+    params, rng = MixtureParams.initial(dim=50, seed=3), np.random.default_rng(3)
+    queries, items = params.query_codes(rng.normal(size=(64, 50))), params.item_codes(rng.normal(size=(20_000, 50)))
+    tracemalloc.start()
+    scores = params.scores(queries, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * scores.nbytes
+    some = rng.integers(0, len(items), 64)
+    np.testing.assert_allclose(scores[np.arange(64), some], params.row_gates(queries, items[some])[1])
