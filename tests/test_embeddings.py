@@ -1,8 +1,10 @@
 """Pooling and per-user projection of event vectors against a loop over users."""
 
 import numpy as np
+import pyarrow as pa
 
 from seqrec.operators.embeddings import pool_events, project_events
+from seqrec.plans.vectors import _attention_rows
 
 
 def test_pooling_and_projection_equal_a_loop(spark):
@@ -27,3 +29,17 @@ def test_pooling_and_projection_equal_a_loop(spark):
     for u, x in vectors.items():
         want = x @ matrices.get(u, np.eye(3)) + biases.get(u, 0)
         assert all(np.allclose(got[u, i], w) for i, w in enumerate(want))
+
+
+def test_attention_equals_a_loop_in_slices_of_a_batch():
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=(n, 3)).astype(np.float32) for n in (2, 5, 0, 1, 4)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array([x.tolist() for x in vectors], pa.list_(pa.list_(pa.float32())))], ["user_id", "vecs"])
+    got = [r for at in (0, 2) for r in _attention_rows(batch.slice(at, 2 + at), 3, 0.5, 10).to_pylist()]
+    expected = []
+    for user, x in enumerate(vectors):
+        for i in range(len(x)):
+            s = 0.5 * (x[: i + 1].astype(float) @ x[i].astype(float))
+            expected.append((user, i, (s / (1 + np.exp(-s)) / 10) @ x[: i + 1].astype(float)))
+    assert [(r["user_id"], r["pos"]) for r in got] == [e[:2] for e in expected]
+    np.testing.assert_allclose([r["vec"] for r in got], [e[2] for e in expected])
