@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,16 @@ from seqrec.sources.networks import SavedNetwork, load_network
 from seqrec.sources.tables import read_table
 
 COMPARED_CUTOFFS = (10, 50, 200)
+#: Users whose events are encoded at once.
+USERS_AT_ONCE = 256
+
+
+def _encoded(users: pa.RecordBatch, net: SavedNetwork) -> pa.RecordBatch:
+    """User vectors of some users, whose events become NumPy arrays one by one."""
+    pdf = users.to_pandas()
+    vectors = user_vectors(net, list(pdf["vec"]), list(pdf["ts"]), pdf["asked_at"].to_numpy())
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]), pa.array(vectors.ravel()))
+    return pa.RecordBatch.from_arrays([users.column("user_id"), pa.array(pdf["ts"].map(len).to_numpy(np.int32)), lists], ["user_id", "length", "vec"])
 
 
 def encode_histories(histories: DataFrame, items: DataFrame, net: SavedNetwork) -> DataFrame:
@@ -38,11 +48,11 @@ def encode_histories(histories: DataFrame, items: DataFrame, net: SavedNetwork)
     users = users.select("user_id", F.coalesce("asked_at", F.try_element_at("e.ts", F.lit(-1)), F.lit(0)).alias("asked_at"), "e.ts", "e.vec")
 
     def encode(batches):
-        for pdf in batches:
-            vectors = user_vectors(net_.value, list(pdf["vec"]), list(pdf["ts"]), pdf["asked_at"].to_numpy())
-            yield pd.DataFrame({"user_id": pdf["user_id"], "length": pdf["ts"].map(len), "vec": list(vectors)})
+        for batch in batches:
+            for at in range(0, batch.num_rows, USERS_AT_ONCE):
+                yield _encoded(batch.slice(at, USERS_AT_ONCE), net_.value)
 
-    return users.mapInPandas(encode, "user_id long, length int, vec array<double>")
+    return users.mapInArrow(encode, "user_id long, length int, vec array<double>")
 
 
 def _recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
