@@ -31,6 +31,8 @@ Q = 10
 EDITS_PER_100 = 8
 #: Characters of passages that are sent to the tasks at once.
 BLOCK_CHARS = 1_000_000
+#: Bytes of documents that are searched at once.  A search takes about a hundred bytes of memory for each.
+SEARCHED_BYTES = 1 << 19
 _FILTER_BITS = 22
 
 SCHEMA = "id long, item_id long, edits long, start long, end long"
@@ -141,7 +143,7 @@ def _find(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
     # Added to every diagonal, so that none is negative, nor any band's number.
     shift = max(len(p) for p in passages.codes) + int(passages.budget.max()) + 1
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SEARCHED_BYTES):
             codes, offsets, origin = normalized(part.column("text"))
             at, entry = shared_grams(codes, passages)
             row = np.searchsorted(offsets, at, side="right") - 1

@@ -10,8 +10,10 @@ import math
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 from urllib.parse import quote
 
 import numpy as np
@@ -356,3 +358,14 @@ def test_groups_that_stars_leave_apart(spark):
             component = [new if c == old else c for c in component]
     got = near_duplicates.near_duplicate_groups(table(spark, texts), shingle_words=2).collect()
     assert {r["doc_id"]: r["component_id"] for r in got if r["doc_id"] is not None} == dict(enumerate(component))
+
+
+def test_search_for_passages_takes_little_memory():
+    passages = decontamination.Passages.index([1], ["a passage that none of the documents holds"], 8)
+    batch = pa.RecordBatch.from_pydict({"id": list(range(800)), "text": ["some words of a text " * 250] * 800})
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in decontamination._find(iter([batch]), SimpleNamespace(value=passages)))
+        assert found == 0 and tracemalloc.get_traced_memory()[1] < 160 << 20
+    finally:
+        tracemalloc.stop()
