@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from seqrec.plans import losses
+from seqrec.plans import losses, vectors
 
 
 def _frame(spark, data_dir, draws):
@@ -66,3 +66,13 @@ def test_softmax_strategies_agree(spark, sf0001, monkeypatch):
     broadcast = losses.sampled_softmax_loss(spark, sf0001, num_negatives=32).collect()[0]
     assert joined["pairs"] == broadcast["pairs"] and joined["collisions"] == broadcast["collisions"]
     assert abs(joined["loss"] - broadcast["loss"]) < 1e-9
+
+
+def test_negative_draws_are_not_shuffled(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vectors.sample_negatives(spark, sf0001, n=2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [_idx" in plan
