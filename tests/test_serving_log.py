@@ -55,3 +55,12 @@ def test_log_reader_reports_invalid_entries(spark, scratch):
     rows = serving.read_prediction_log(spark, folder, output=f"{scratch}/report").collect()
     assert [tuple(r) for r in rows] == [(0, 0, 0, 0.25, 1.0, 1.0), (0, 0, 1, 0.5, 0.0, 0.0)]
     assert spark.read.parquet(f"{scratch}/report").first().invalid_entries == len(BROKEN)
+
+
+def test_period_log_tasks_are_dealt_by_list_elements(spark, monkeypatch):
+    monkeypatch.setattr(serving, "ELEMENTS_PER_TASK", 100)
+    rows = [(user, 0, list(range(50)), [1.0] * 50, [7], [2.0]) for user in range(40)]
+    log = spark.createDataFrame(rows + rows[:3], "user_id long, slot int, cand_item_ids array<long>, cand_ratings array<float>, event_item_ids array<long>, event_ratings array<float>")
+    long, bad = serving.period_log_long(log.selectExpr("*", "0 AS period", "'train' AS phase"))
+    assert long.rdd.getNumPartitions() >= 20
+    assert long.count() == 40 * 51 and bad.count() == 0
