@@ -369,3 +369,13 @@ def test_search_for_passages_takes_little_memory():
         assert found == 0 and tracemalloc.get_traced_memory()[1] < 160 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_shingle_sets_take_little_memory():
+    near_duplicates.shingle_sets(pa.array(["warm up"]), 5)
+    docs = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array([" ".join(f"w{k * k % 9973}" for k in range(400))] * 3000)], ["id", "text"])
+    tracemalloc.start()
+    assert sum(part.num_rows for part in near_duplicates._sets(iter([docs]), 5)) == 3000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
