@@ -379,3 +379,16 @@ def test_shingle_sets_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 40 << 20
+
+
+def test_learning_new_words_takes_little_memory():
+    slots = (len(language_model.ORDERS), 1 << language_model.TABLE_BITS)
+    mixer = language_model.BitMixer(np.zeros(slots, np.float32), np.zeros(slots, np.uint8), np.zeros((16, slots[0] + 1)))
+    new = [b"word%d" % k for k in range(100_000)]
+    tracemalloc.start()
+    scores = mixer.log_probability(new)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Without weights every bit is a guess, the end's eight included.
+    assert np.allclose(scores, [-8 * math.log(2) * (len(w) + 1) for w in new], rtol=1e-5)
+    assert peak < 40 << 20
